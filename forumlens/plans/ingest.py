@@ -19,7 +19,8 @@ from forumlens.sources.messages import publish
 from forumlens.sources.tables import (fetched_pages, scan_forum_pages, scan_lemma_lexicon,
                                       scan_post_store, scan_scraped_items, scan_stop_list)
 
-ITEM_COLUMNS = ["item_id", "topic", "author", F.col("join_date").alias("joinDate"), "content"]
+def _item_columns() -> list:
+    return ["item_id", "topic", "author", F.col("join_date").alias("joinDate"), "content"]
 
 
 # -- column transforms on the raw tables -------------------------------------
@@ -76,7 +77,7 @@ def clean_items(items_flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def clean_scraped_items(spark: SparkSession, base: str) -> DataFrame:
     cleaned, _ = clean_items(_validated_items(spark, base))
-    return cleaned.select(*ITEM_COLUMNS)
+    return cleaned.select(*_item_columns())
 
 
 def _linguistic(spark: SparkSession, base: str, df: DataFrame, key: str) -> DataFrame:
@@ -87,7 +88,7 @@ def _linguistic(spark: SparkSession, base: str, df: DataFrame, key: str) -> Data
 
 def clean_scraped_items_linguistic(spark: SparkSession, base: str) -> DataFrame:
     cleaned, _ = clean_items(_validated_items(spark, base))
-    return _linguistic(spark, base, cleaned, "item_id").select(*ITEM_COLUMNS)
+    return _linguistic(spark, base, cleaned, "item_id").select(*_item_columns())
 
 
 def run_clean_scraped_items(spark: SparkSession, base: str, store: str, quarantine: str,
@@ -97,8 +98,8 @@ def run_clean_scraped_items(spark: SparkSession, base: str, store: str, quaranti
     cleaned, rejected = clean_items(_validated_items(spark, base))
     if linguistic:
         cleaned = _linguistic(spark, base, cleaned, "item_id")
-    stores.write_quarantine(rejected.select(*ITEM_COLUMNS, "reject_reason"), quarantine)
-    stores.append_store(cleaned.select(*ITEM_COLUMNS), store)
+    stores.write_quarantine(rejected.select(*_item_columns(), "reject_reason"), quarantine)
+    stores.append_store(cleaned.select(*_item_columns()), store)
 
 
 def export_json_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -113,7 +114,7 @@ def run_export_json_feed(spark: SparkSession, base: str, path: str) -> None:
 
 def store_scraped_items(spark: SparkSession, base: str) -> DataFrame:
     """The rows a crawl run appends to the document store (items unchanged)."""
-    return scan_scraped_items(spark, base).select(*ITEM_COLUMNS)
+    return scan_scraped_items(spark, base).select(*_item_columns())
 
 
 def run_store_scraped_items(spark: SparkSession, base: str, store: str) -> None:
@@ -155,20 +156,20 @@ def _page_posts_flagged(spark: SparkSession, base: str) -> DataFrame:
                                 names={"join_date": "joinDate"})
 
 
-PAGE_POST_COLUMNS = ["page_id", "pos", "topic", "author", F.col("join_date").alias("joinDate"),
-                     "content"]
+def _page_post_columns() -> list:
+    return ["page_id", "pos", "topic", "author", F.col("join_date").alias("joinDate"), "content"]
 
 
 def ingest_pages_basic(spark: SparkSession, base: str) -> DataFrame:
     accepted, _ = posts.split_valid(_page_posts_flagged(spark, base))
-    return cleaning.basic_clean_text(accepted).select(*PAGE_POST_COLUMNS)
+    return cleaning.basic_clean_text(accepted).select(*_page_post_columns())
 
 
 def ingest_pages_linguistic(spark: SparkSession, base: str) -> DataFrame:
     accepted, _ = posts.split_valid(_page_posts_flagged(spark, base))
     cleaned = cleaning.basic_clean_text(accepted).withColumn(
         "_key", F.concat_ws(":", "page_id", "pos"))
-    return _linguistic(spark, base, cleaned, "_key").select(*PAGE_POST_COLUMNS)
+    return _linguistic(spark, base, cleaned, "_key").select(*_page_post_columns())
 
 
 def run_ingest_pages(spark: SparkSession, base: str, store: str, quarantine: str,
@@ -181,8 +182,8 @@ def run_ingest_pages(spark: SparkSession, base: str, store: str, quarantine: str
     if linguistic:
         cleaned = _linguistic(spark, base, cleaned.withColumn(
             "_key", F.concat_ws(":", "page_id", "pos")), "_key")
-    stores.write_quarantine(rejected.select(*PAGE_POST_COLUMNS, "reject_reason"), quarantine)
-    stores.append_store(cleaned.select(*PAGE_POST_COLUMNS), store)
+    stores.write_quarantine(rejected.select(*_page_post_columns(), "reject_reason"), quarantine)
+    stores.append_store(cleaned.select(*_page_post_columns()), store)
 
 
 def crawl_to_post_stream(spark: SparkSession, base: str) -> DataFrame:
