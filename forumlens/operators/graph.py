@@ -112,10 +112,13 @@ def coposting_graph(complete: DataFrame, chunk: int = DEFAULT_TOPIC_CHUNK
                     ) -> tuple[DataFrame, DataFrame]:
     """``(vertices, edges)``: the author graph of complete posts.
 
-    Authors without edges remain vertices.
+    Authors without edges remain vertices. The edge table is checkpointed
+    (computed eagerly) because every analysis of the graph reads it.
     """
     vertices = author_ids(complete)
-    edges = canonical_edges(member_ids(complete, vertices), chunk)
+    # The edge table feeds several analyses; it is materialised once so each
+    # of them reads it instead of recomputing the topic self-join.
+    edges = cut_lineage(canonical_edges(member_ids(complete, vertices), chunk))
     return vertices, edges
 
 
@@ -258,66 +261,95 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
         F.when(forward, F.col("dv")).otherwise(F.col("du")).alias("dv"))
 
 
-def _wedges(oriented: DataFrame) -> DataFrame:
-    """Pairs of out-neighbours ``(v, w)`` of a common ``u``, v before w in rank."""
-    a = oriented.select("u", F.col("v").alias("v"), F.col("dv").alias("d1"))
-    b = oriented.select(F.col("u").alias("u2"), F.col("v").alias("w"), F.col("dv").alias("d2"))
-    before = (F.col("d1") < F.col("d2")) | ((F.col("d1") == F.col("d2")) & (F.col("v") < F.col("w")))
-    return a.join(b, (F.col("u") == F.col("u2")) & before).select("u", "v", "w")
+def _closing_sets(oriented: DataFrame, keep=None) -> DataFrame:
+    """``(u, v, common)`` per oriented edge: the out-neighbours shared by both.
 
-
-def _closing(oriented: DataFrame) -> DataFrame:
-    return oriented.select(F.col("u").alias("v"), F.col("v").alias("w"))
+    Every triangle a < b < c (in rank) is found exactly once, as ``c`` in the
+    common set of its lowest edge ``(a, b)``. Out-neighbour lists are bounded
+    by sqrt(2m) thanks to the orientation, so each list is one modest array
+    and the intersection runs inside the row; only edges and arrays are
+    shuffled, never the wedges themselves. ``keep`` optionally samples edges.
+    """
+    adj = oriented.groupBy("u").agg(F.collect_list("v").alias("nu"))
+    e = oriented.select("u", "v")
+    if keep is not None:
+        e = e.where(keep)
+    nv = adj.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
+    return (e.join(adj, "u").join(nv, "v")
+            .select("u", "v", F.array_intersect("nu", "nv").alias("common")))
 
 
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``(u, v, w)`` in rank order."""
-    o = oriented_edges(edges)
-    return _wedges(o).join(_closing(o), ["v", "w"])
+    sets = _closing_sets(oriented_edges(edges))
+    return sets.select("u", "v", F.explode("common").alias("w"))
 
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(id, count)``: triangles through each vertex, 0 included."""
-    corners = triangles(edges).select(F.explode(F.array("u", "v", "w")).alias("id"))
-    per = corners.groupBy("id").agg(F.count(F.lit(1)).alias("count"))
+    """``(id, count)``: triangles through each vertex, 0 included.
+
+    An edge's two ends each gain the size of its common set and every vertex
+    of the set gains one. All three contributions come out of one pass over
+    the edges and are summed with a partial aggregate before the shuffle.
+    """
+    sets = (_closing_sets(cut_lineage(oriented_edges(edges)))
+            .select("u", "v", "common", F.size("common").cast("long").alias("t"))
+            .where(F.col("t") > 0))
+    # Positions 0 and 1 are the edge's ends (credit t); the rest are the
+    # closing vertices (credit 1).
+    corners = sets.select("t", F.posexplode(F.concat(F.array("u", "v"), "common")).alias("pos", "id"))
+    corners = corners.select("id", F.when(F.col("pos") < 2, F.col("t")).otherwise(F.lit(1)).alias("t"))
+    per = corners.groupBy("id").agg(F.sum("t").alias("count"))
     return (vertices.select("id").join(per, "id", "left")
             .select("id", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def triangle_total(edges: DataFrame) -> DataFrame:
+    """One row ``(triangles)``: the number of distinct triangles."""
+    sets = _closing_sets(cut_lineage(oriented_edges(edges)))
+    return sets.agg(F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("long").alias("triangles"))
+
+
 def cohesion_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: total of per-author triangle counts, its average over all
     authors (null without authors) and the number of distinct triangles."""
-    c = count_rows(triangles=triangles(edges), authors=vertices)
+    n = vertices.agg(F.count(F.lit(1)).alias("authors"))
+    key = F.lit(0).alias("_k")
+    c = triangle_total(edges).select(key, "triangles").join(n.select(key, "authors"), "_k")
     return c.select(
         (3 * F.col("triangles")).alias("total"),
         F.try_divide(3 * F.col("triangles"), F.col("authors").cast("double")).alias("average"),
         F.col("triangles"))
 
 
-def approx_triangles(edges: DataFrame, budget: int = 50_000_000,
-                     min_hits: int = 1600, seed: int = 17) -> float:
-    """Estimate the number of triangles by sampling degree-ordered wedges.
+def approx_triangles(edges: DataFrame, budget: int = 2_000_000, rel_sd: float = 0.025,
+                     seed: int = 17) -> float:
+    """Estimate the number of triangles by sampling oriented edges.
 
-    Every triangle closes exactly one oriented wedge. Wedges are kept with
-    probability ``p`` by a hash test fused into the wedge join, closed ones
-    are counted (X ~ Binomial(T, p)) and X / p estimates T. ``p`` starts at
-    ``budget / wedges`` and grows until at least ``min_hits`` closed wedges
-    are seen or it reaches 1 (an exact count), so the relative standard
-    error sqrt((1-p)/(pT)) stays below 2.5%: within 5% at 95% confidence.
-    A graph without triangles always ends with the exact count 0.
+    Each triangle is closed at exactly one oriented edge, so with edges kept
+    with probability ``p`` (a hash test, repeatable after task retries) and
+    ``t_e`` the triangles closed at edge ``e``, ``X = sum t_e / p`` is unbiased
+    with variance ``(1-p)/p^2 * sum t_e^2`` (estimated from the sample). ``p``
+    starts at ``budget / edges`` and grows until the estimated relative
+    standard deviation is at most ``rel_sd`` (2.5%: within 5% at 95%
+    confidence) or ``p`` reaches 1, an exact count. A graph without triangles
+    therefore always ends with the exact count 0.
     """
     o = cut_lineage(oriented_edges(edges))
-    out = o.groupBy("u").agg(F.count(F.lit(1)).alias("k"))
-    total = out.agg(F.sum(F.col("k") * (F.col("k") - 1) / 2)).first()[0] or 0
-    if total == 0:
+    m = o.count()
+    if m == 0:
         return 0.0
-    closing = _closing(o)
-    p = min(1.0, budget / total)
+    p = min(1.0, budget / m)
     scale = 1 << 62
-    while p < 1.0:
-        keep = F.pmod(F.xxhash64(F.lit(seed), "u", "v", "w"), F.lit(scale)) < F.lit(int(p * scale))
-        hits = _wedges(o).where(keep).join(closing, ["v", "w"]).count()
-        if hits >= min_hits:
-            return hits / p
-        p = min(1.0, p * max(2.0, 1.2 * min_hits / max(hits, 1)))
-    return float(_wedges(o).join(closing, ["v", "w"]).count())
+    while True:
+        keep = None
+        if p < 1.0:
+            keep = F.pmod(F.xxhash64(F.lit(seed), "u", "v"), F.lit(scale)) < F.lit(int(p * scale))
+        t = F.size("common").cast("double")
+        s1, s2 = _closing_sets(o, keep).agg(F.sum(t), F.sum(t * t)).first()
+        s1, s2 = s1 or 0.0, s2 or 0.0
+        if p >= 1.0:
+            return float(s1)
+        if s1 > 0 and ((1 - p) * s2) ** 0.5 / s1 <= rel_sd:
+            return s1 / p
+        p = min(1.0, p * 4)

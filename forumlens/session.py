@@ -57,5 +57,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used once per round by iterative operators so a lost executor recomputes
     at most one round, and the plan does not grow with the number of rounds.
     """
+    return cut_lineage_counted(df)[0]
+
+
+def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``cut_lineage`` that also returns the number of rows written."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Writing a reliable checkpoint runs the plan a second time unless it is
+    # cached, so the rows are kept in memory (spilling to disk) just for the
+    # duration of the write; counting them fills that cache.
+    df.persist()
+    try:
+        n = df.count()
+        return df.checkpoint(eager=True), n
+    finally:
+        df.unpersist()
