@@ -42,6 +42,11 @@ def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict, on_batch,
     return writer.start()
 
 
+def drain(query) -> None:
+    """Wait for a query started with the ``availableNow`` trigger to finish."""
+    _drain(query)
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -52,7 +57,8 @@ def _drain(query) -> None:
 
 def leaderboard_stream(spark: SparkSession, topic_path: str, checkpoint: str, board_path: str,
                        result_topic_path: str | None = None, now: dt.datetime | None = None,
-                       trigger: dict = LIVE_TRIGGER, k: int = windows.BOARD_SIZE):
+                       trigger: dict = LIVE_TRIGGER, k: int = windows.BOARD_SIZE,
+                       max_files_per_trigger: int | None = None):
     """Top ``k`` authors of the newest closed windows, re-emitted every trigger.
 
     Counts are kept in complete mode (late records always count). Each
@@ -60,7 +66,8 @@ def leaderboard_stream(spark: SparkSession, topic_path: str, checkpoint: str, bo
     publishes the board rows, one JSON message each, to the result topic.
     ``now`` fixes the clock (for replays); by default the batch clock is used.
     """
-    records = read_topic(spark, topic_path, streaming=True)
+    records = read_topic(spark, topic_path, streaming=True,
+                         max_files_per_trigger=max_files_per_trigger)
     counts = windows.sliding_counts(decode_posts(records), "author")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -110,11 +117,13 @@ def console_sink(df: DataFrame, checkpoint: str, mode: str = "complete",
 
 def watermarked_author_counts(spark: SparkSession, topic_path: str, checkpoint: str,
                               out_path: str, watermark: str = "10 minutes",
-                              trigger: dict = LIVE_TRIGGER):
+                              trigger: dict = LIVE_TRIGGER,
+                              max_files_per_trigger: int | None = None):
     """Sliding author counts in append mode: a window is written once, when
     the watermark (latest event time minus ``watermark``) passes its end, and
     its state is dropped. Records later than the watermark are not counted."""
-    records = read_topic(spark, topic_path, streaming=True)
+    records = read_topic(spark, topic_path, streaming=True,
+                         max_files_per_trigger=max_files_per_trigger)
     counts = windows.sliding_counts(decode_posts(records), "author", watermark=watermark)
     flat = windows.flatten_window(counts, "author")
     return (flat.writeStream.format("parquet").outputMode("append")
