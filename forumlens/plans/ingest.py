@@ -211,3 +211,10 @@ def crawl_reachability(spark: SparkSession, base: str) -> DataFrame:
 
 def fetched(spark: SparkSession, base: str) -> DataFrame:
     return fetched_pages(scan_forum_pages(spark, base))
+
+
+def model_lemmatize(spark: SparkSession, base: str) -> DataFrame:
+    """Post bodies lemmatised by the suffix-rule model learned from the lexicon."""
+    from forumlens.operators.lemma_model import model_lemmatize as lemmatise
+    store = scan_post_store(spark, base).select("doc_id", "content")
+    return lemmatise(store, scan_lemma_lexicon(spark, base))
