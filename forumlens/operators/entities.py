@@ -94,12 +94,10 @@ def check_submissions(new: DataFrame, users: DataFrame, topics: DataFrame) -> Da
 
 def accepted_as_posts(checked: DataFrame, facts: DataFrame, order: str = "submission_id") -> DataFrame:
     """Accepted submissions as new post rows with ids after the largest existing id."""
-    top = facts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    top = facts.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     ok = checked.where("accepted").select(order, "content", "topic_id", "user_id")
     numbered = dense_ids(ok.select(order), order, "_n").join(ok, order)
-    return (numbered.join(F.broadcast(top.withColumn("_one", F.lit(0))),
-                          F.lit(0) == F.col("_one"))
-            .select((F.col("_base") + F.col("_n")).alias("id"), "content", "topic_id", "user_id"))
+    return numbered.select((top + F.col("_n")).alias("id"), "content", "topic_id", "user_id")
 
 
 def removed_ids(removals: DataFrame, entity: str) -> DataFrame:

@@ -313,9 +313,8 @@ def triangle_total(edges: DataFrame) -> DataFrame:
 def cohesion_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """One row: total of per-author triangle counts, its average over all
     authors (null without authors) and the number of distinct triangles."""
-    n = vertices.agg(F.count(F.lit(1)).alias("authors"))
-    key = F.lit(0).alias("_k")
-    c = triangle_total(edges).select(key, "triangles").join(n.select(key, "authors"), "_k")
+    authors = vertices.agg(F.count(F.lit(1))).scalar()
+    c = triangle_total(edges).withColumn("authors", authors)
     return c.select(
         (3 * F.col("triangles")).alias("total"),
         F.try_divide(3 * F.col("triangles"), F.col("authors").cast("double")).alias("average"),

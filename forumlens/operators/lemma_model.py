@@ -63,9 +63,7 @@ def model_lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content"
     lex_map = known.agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("_lex"))
     rule_map = rules.agg(F.map_from_entries(F.collect_list(
         F.struct("ending", F.struct("strip", "add")))).alias("_rules"))
-    model = (lex_map.withColumn("_one", F.lit(0))
-             .join(rule_map.withColumn("_one", F.lit(0)), "_one").drop("_one"))
-    out = _attach(df, model)
+    out = _attach(_attach(df, lex_map), rule_map)
 
     def predict(t: Column) -> Column:
         w = F.lower(t)

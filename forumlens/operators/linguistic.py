@@ -1,8 +1,8 @@
 """Token-level cleaning: stop tokens, symbol tokens and lemmas.
 
 Tokens are looked up in word lists (a stop list, a lemma lexicon). A list of
-bounded size is turned into one map value and attached to every row through
-a broadcast join on a constant key, so the lookup happens inside the row's
+bounded size is turned into one map value, computed once as a scalar
+subquery and attached to every row, so the lookup happens inside the row's
 own ``transform`` / ``filter`` and tokens never leave their row. Spark's map
 lookup is a linear scan, so a list above ``MAX_MAP_ENTRIES`` takes the
 general path instead: tokens are exploded with their positions, joined to
@@ -26,10 +26,14 @@ def _lookup_map(table: DataFrame, key: Column, value: Column, name: str) -> Data
 
 
 def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``df``."""
-    return (df.withColumn("_one", F.lit(0))
-            .join(F.broadcast(one_row.withColumn("_one", F.lit(0))), "_one")
-            .drop("_one"))
+    """Attach the columns of a one-row frame to every row of ``df``.
+
+    Each column becomes a scalar subquery: Spark computes it once and ships
+    the value with the plan, so no join is needed.
+    """
+    for name in one_row.columns:
+        df = df.withColumn(name, one_row.select(name).scalar())
+    return df
 
 
 def _map_fits(table: DataFrame, limit: int = MAX_MAP_ENTRIES) -> bool:

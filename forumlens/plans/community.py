@@ -212,13 +212,12 @@ def _summary(complete: DataFrame, vertices: DataFrame, edges: DataFrame,
     size = graph.graph_size(vertices, edges)
     coh = graph.cohesion_summary(vertices, edges) if tri is None else tri
     years = cohorts.cohort_totals(cohorts.author_join_years(complete))
-    # Four one-row frames side by side; each has exactly one row, so the
-    # constant-key joins below attach scalars without any pair explosion.
-    key = F.lit(0).alias("_k")
-    row = (size.select(key, "*")
-           .join(sizes.select(key, "*"), "_k")
-           .join(coh.select(key, "*"), "_k")
-           .join(years.select(key, "*"), "_k"))
+    # Four one-row frames side by side: the first is the row, the others
+    # contribute their values as scalar subqueries.
+    row = size
+    for part in (sizes, coh, years):
+        for name in part.columns:
+            row = row.withColumn(name, part.select(name).scalar())
     return row.select(
         "authors", "pairs", "edges", F.col("components").cast("long"),
         F.col("largest_component").cast("long"),
