@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every forumlens job relies on: UTC time so window bounds fall on
@@ -52,23 +54,24 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the checkpoint folder and return the truncated plan.
+    """Materialise ``df`` under the checkpoint folder and return it read back.
 
-    Used once per round by iterative operators so a lost executor recomputes
-    at most one round, and the plan does not grow with the number of rounds.
+    Used by iterative operators once per round, so a lost executor recomputes
+    at most one round and the plan does not grow with the number of rounds.
+    The rows are written once as a Parquet table (one job) in a fresh folder
+    of the shared checkpoint folder; the returned frame scans that table.
     """
-    return cut_lineage_counted(df)[0]
+    return cut_lineage_counted(df, count=False)[0]
+
 
+def cut_lineage_counted(df: DataFrame, count: bool = True) -> tuple[DataFrame, int | None]:
+    """``cut_lineage`` that also returns the number of rows written.
 
-def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """``cut_lineage`` that also returns the number of rows written."""
-    checkpoint_dir(df.sparkSession)
-    # Writing a reliable checkpoint runs the plan a second time unless it is
-    # cached, so the rows are kept in memory (spilling to disk) just for the
-    # duration of the write; counting them fills that cache.
-    df.persist()
-    try:
-        n = df.count()
-        return df.checkpoint(eager=True), n
-    finally:
-        df.unpersist()
+    The count comes from the Parquet footers of the written table, so it
+    costs no extra pass over the data.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/forumlens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    return back, (back.count() if count else None)
