@@ -75,8 +75,7 @@ def ws_tokens(text: Column | str) -> Column:
 def is_symbol_token(token: Column) -> Column:
     """True for a token made only of punctuation, only of currency signs or
     only of decimal digits. Mixed tokens such as ``2.5`` or ``3k`` are not."""
-    return (token.rlike(r"^\p{P}+$") | token.rlike(r"^\p{Sc}+$")
-            | token.rlike(r"^\p{Nd}+$"))
+    return token.rlike(r"^(?:\p{P}+|\p{Sc}+|\p{Nd}+)$")
 
 
 def drop_symbol_tokens(tokens: Column | str) -> Column:

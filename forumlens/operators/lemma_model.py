@@ -12,7 +12,7 @@ Prediction: a token (lower-cased) found in the lexicon takes its lemma;
 otherwise the longest ending of the token that has a rule supported by at
 least ``min_support`` lexicon pairs decides; with no such ending the token is
 left as it is. The rules are a bounded table (at most ``max_suffix`` rows
-per lexicon pair), attached to the rows as one map.
+per lexicon pair), shipped with the plan as map literals.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import ws_tokens
-from forumlens.operators.linguistic import _attach
+from forumlens.operators.linguistic import bounded_map
 
 MAX_SUFFIX = 5
 MIN_SUPPORT = 2
+MAX_RULES = 20_000
 
 
 def _common_prefix_length(a: Column, b: Column) -> Column:
@@ -59,21 +60,23 @@ def model_lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content"
                     max_suffix: int = MAX_SUFFIX, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Replace each whitespace token of ``text_col`` by its predicted lemma."""
     rules = learn_rules(lexicon, max_suffix, min_support)
-    known = lexicon.select(F.lower("form").alias("k"), F.lower("lemma").alias("v")).dropDuplicates(["k"])
-    lex_map = known.agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("_lex"))
-    rule_map = rules.agg(F.map_from_entries(F.collect_list(
-        F.struct("ending", F.struct("strip", "add")))).alias("_rules"))
-    out = _attach(_attach(df, lex_map), rule_map)
+    known = lexicon.select(F.lower("form").alias("k"), F.lower("lemma").alias("v"))
+    lex_map = bounded_map(known, "k", "v")
+    strip_map = bounded_map(rules, "ending", "strip", MAX_RULES)
+    add_map = bounded_map(rules, "ending", "add", MAX_RULES)
+    if lex_map is None or strip_map is None:
+        raise ValueError("lexicon too large for the in-row lemma model")
 
     def predict(t: Column) -> Column:
         w = F.lower(t)
         # The longest ending (shorter than the word) that has a rule wins.
-        rule = F.coalesce(*[F.when(F.length(w) > k, F.try_element_at("_rules", F.substring(w, -k, k)))
-                            for k in range(max_suffix, 0, -1)])
-        applied = F.when(rule.isNotNull(),
-                         F.concat(F.substring(w, F.lit(1), F.length(w) - F.length(rule["strip"])),
-                                  rule["add"]))
-        return F.coalesce(F.try_element_at("_lex", w), applied, t)
+        ending = F.coalesce(*[F.when((F.length(w) > k) & F.map_contains_key(strip_map, F.substring(w, -k, k)),
+                                     F.substring(w, -k, k)) for k in range(max_suffix, 0, -1)])
+        strip = F.try_element_at(strip_map, ending)
+        applied = F.when(ending.isNotNull(),
+                         F.concat(F.substring(w, F.lit(1), F.length(w) - F.length(strip)),
+                                  F.try_element_at(add_map, ending)))
+        return F.coalesce(F.try_element_at(lex_map, w), applied, t)
 
     lemmas = F.transform(ws_tokens(F.col(text_col)), predict)
-    return out.withColumn(text_col, F.array_join(lemmas, " ")).drop("_lex", "_rules")
+    return df.withColumn(text_col, F.array_join(lemmas, " "))

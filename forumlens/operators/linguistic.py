@@ -1,9 +1,9 @@
 """Token-level cleaning: stop tokens, symbol tokens and lemmas.
 
 Tokens are looked up in word lists (a stop list, a lemma lexicon). A list of
-bounded size is turned into one map value, computed once as a scalar
-subquery and attached to every row, so the lookup happens inside the row's
-own ``transform`` / ``filter`` and tokens never leave their row. Spark's map
+bounded size (checked while it is fetched) becomes one map literal that
+travels with the plan, so the lookup happens inside the row's own
+``transform`` / ``filter`` and tokens never leave their row. Spark's map
 lookup is a linear scan, so a list above ``MAX_MAP_ENTRIES`` takes the
 general path instead: tokens are exploded with their positions, joined to
 the list (the planner picks broadcast or shuffle from the measured size) and
@@ -20,24 +20,24 @@ from forumlens.functions.text import drop_symbol_tokens, ws_tokens
 MAX_MAP_ENTRIES = 5000
 
 
-def _lookup_map(table: DataFrame, key: Column, value: Column, name: str) -> DataFrame:
-    pairs = table.select(key.alias("k"), value.alias("v")).dropDuplicates(["k"])
-    return pairs.agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias(name))
+def bounded_map(table: DataFrame, key: str, value: str,
+                limit: int = MAX_MAP_ENTRIES) -> Column | None:
+    """A word list as one map literal, or None when it has more than ``limit`` rows.
 
-
-def _attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row frame to every row of ``df``.
-
-    Each column becomes a scalar subquery: Spark computes it once and ships
-    the value with the plan, so no join is needed.
+    At most ``limit + 1`` rows are fetched, so the size check and the fetch
+    are one small job; the map then travels with the plan to every task,
+    like a broadcast variable, and lookups need no join.
     """
-    for name in one_row.columns:
-        df = df.withColumn(name, one_row.select(name).scalar())
-    return df
-
-
-def _map_fits(table: DataFrame, limit: int = MAX_MAP_ENTRIES) -> bool:
-    return table.limit(limit + 1).count() <= limit
+    rows = (table.groupBy(key).agg(F.min(value).alias(value))
+            .limit(limit + 1).collect())
+    if len(rows) > limit:
+        return None
+    keys = [r[0] for r in rows]
+    values = [r[1] for r in rows]
+    if not keys:
+        return F.map_from_arrays(F.array().cast("array<string>"),
+                                 F.array().cast(f"array<{dict(table.dtypes)[value]}>"))
+    return F.map_from_arrays(F.lit(keys), F.lit(values))
 
 
 def _regroup_tokens(df: DataFrame, key: str, text_col: str, tokens: DataFrame) -> DataFrame:
@@ -60,14 +60,14 @@ def remove_stop_tokens(df: DataFrame, stop: DataFrame, text_col: str = "content"
     spaces. Kept tokens keep their case and are joined with one space; null
     stays null and a body of only stop words becomes ''.
     """
-    words = stop.select(F.lower("word").alias("word")).distinct()
-    if key is None or _map_fits(words):
-        m = _lookup_map(words, F.col("word"), F.lit(True), "_stop")
-        out = _attach(df, m)
+    words = stop.select(F.lower("word").alias("word"), F.lit(True).alias("stop")).distinct()
+    lookup = bounded_map(words, "word", "stop")
+    if lookup is None and key is None:
+        raise ValueError("stop list too large for an in-row lookup; pass key= to join instead")
+    if lookup is not None:
         toks = _tokens(F.col(text_col), split)
-        kept = F.filter(toks, lambda t: ~F.coalesce(F.map_contains_key("_stop", F.lower(t)),
-                                                    F.lit(False)))
-        return out.withColumn(text_col, F.array_join(kept, " ")).drop("_stop")
+        kept = F.filter(toks, lambda t: ~F.coalesce(F.try_element_at(lookup, F.lower(t)), F.lit(False)))
+        return df.withColumn(text_col, F.array_join(kept, " "))
     exploded = df.select(key, F.posexplode(_tokens(F.col(text_col), split)).alias("pos", "token"))
     kept = exploded.join(words, F.lower(exploded["token"]) == words["word"], "left_anti")
     return _regroup_tokens(df, key, text_col, kept)
@@ -86,12 +86,13 @@ def lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content",
     Repeated lexicon rows change nothing.
     """
     lex = lexicon.select("form", "lemma").distinct()
-    if key is None or _map_fits(lex):
-        m = _lookup_map(lex, F.col("form"), F.col("lemma"), "_lex")
-        out = _attach(df, m)
+    lookup = bounded_map(lex, "form", "lemma")
+    if lookup is None and key is None:
+        raise ValueError("lexicon too large for an in-row lookup; pass key= to join instead")
+    if lookup is not None:
         toks = _tokens(F.col(text_col), split)
-        lemmas = F.transform(toks, lambda t: F.coalesce(F.try_element_at("_lex", t), t))
-        return out.withColumn(text_col, F.array_join(lemmas, " ")).drop("_lex")
+        lemmas = F.transform(toks, lambda t: F.coalesce(F.try_element_at(lookup, t), t))
+        return df.withColumn(text_col, F.array_join(lemmas, " "))
     exploded = df.select(key, F.posexplode(_tokens(F.col(text_col), split)).alias("pos", "t"))
     joined = exploded.join(lex, exploded["t"] == lex["form"], "left").select(
         key, "pos", F.coalesce("lemma", "t").alias("token"))
