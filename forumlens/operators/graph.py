@@ -28,10 +28,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.operators.posts import distinct_authors, topic_members
-from forumlens.session import cut_lineage
+from forumlens.session import cut_lineage, cut_lineage_counted
 
 # A topic with more authors than this is split over several join tasks.
 DEFAULT_TOPIC_CHUNK = 2000
+# Pairs generated per task by the topic self-join.
+PAIRS_PER_TASK = 5_000_000
 MAX_COMPONENT_ROUNDS = 200
 
 
@@ -80,14 +82,22 @@ def salted_self_join(members: DataFrame, key: str, node: str,
     Groups larger than ``chunk`` are split into ``ceil(m / chunk)`` buckets on
     the left side (by a hash of the node) while the right side is replicated
     once per bucket, so each join task handles at most ``chunk x m`` pairs.
+    Both sides are hash-partitioned on ``(key, bucket)`` into as many tasks as
+    the pair count needs (``PAIRS_PER_TASK`` each): the output is far larger
+    than the input, so input-size-based coalescing would starve the join.
     """
     sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
+    pairs = sizes.agg(F.sum(F.col("_m") * (F.col("_m") - 1) / 2)).first()[0] or 0
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, int(-(-pairs // PAIRS_PER_TASK)))
     sized = members.join(sizes, key).withColumn(
         "_b", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(chunk))).cast("int"))
     left = sized.select(key, F.col(node).alias("src"),
                         F.pmod(F.xxhash64(node), F.col("_b")).cast("int").alias("_salt"))
     right = sized.select(key, F.col(node).alias("dst"),
                          F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"))
+    left = left.repartition(parts, key, "_salt")
+    right = right.repartition(parts, key, "_salt")
     return (left.join(right, [key, "_salt"])
             .where(F.col("src") > F.col("dst"))
             .select("src", "dst"))
@@ -261,19 +271,34 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
         F.when(forward, F.col("dv")).otherwise(F.col("du")).alias("dv"))
 
 
-def _closing_sets(oriented: DataFrame, keep=None) -> DataFrame:
+# Oriented edges handled per intersection task; the work of an edge is the
+# length of its two out-neighbour lists, not its bytes, so the planner's
+# size-based partitioning would put far too much of it in one task.
+EDGES_PER_TASK = 20_000
+
+
+def materialized_oriented(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Oriented edges written once under the checkpoint folder, with their count."""
+    return cut_lineage_counted(oriented_edges(edges))
+
+
+def _closing_sets(oriented: DataFrame, m: int, keep=None) -> DataFrame:
     """``(u, v, common)`` per oriented edge: the out-neighbours shared by both.
 
     Every triangle a < b < c (in rank) is found exactly once, as ``c`` in the
     common set of its lowest edge ``(a, b)``. Out-neighbour lists are bounded
     by sqrt(2m) thanks to the orientation, so each list is one modest array
     and the intersection runs inside the row; only edges and arrays are
-    shuffled, never the wedges themselves. ``keep`` optionally samples edges.
+    shuffled, never the wedges themselves. The ``m`` edges are spread over
+    ``m / EDGES_PER_TASK`` tasks (at least one per core). ``keep``
+    optionally samples edges.
     """
     adj = oriented.groupBy("u").agg(F.collect_list("v").alias("nu"))
     e = oriented.select("u", "v")
     if keep is not None:
         e = e.where(keep)
+    cores = oriented.sparkSession.sparkContext.defaultParallelism
+    e = e.repartition(max(cores, -(-m // EDGES_PER_TASK)), "u", "v")
     nv = adj.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
     return (e.join(adj, "u").join(nv, "v")
             .select("u", "v", F.array_intersect("nu", "nv").alias("common")))
@@ -281,7 +306,7 @@ def _closing_sets(oriented: DataFrame, keep=None) -> DataFrame:
 
 def triangles(edges: DataFrame) -> DataFrame:
     """Every triangle once, as ``(u, v, w)`` in rank order."""
-    sets = _closing_sets(oriented_edges(edges))
+    sets = _closing_sets(*materialized_oriented(edges))
     return sets.select("u", "v", F.explode("common").alias("w"))
 
 
@@ -292,7 +317,7 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     of the set gains one. All three contributions come out of one pass over
     the edges and are summed with a partial aggregate before the shuffle.
     """
-    sets = (_closing_sets(cut_lineage(oriented_edges(edges)))
+    sets = (_closing_sets(*materialized_oriented(edges))
             .select("u", "v", "common", F.size("common").cast("long").alias("t"))
             .where(F.col("t") > 0))
     # Positions 0 and 1 are the edge's ends (credit t); the rest are the
@@ -306,7 +331,7 @@ def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 def triangle_total(edges: DataFrame) -> DataFrame:
     """One row ``(triangles)``: the number of distinct triangles."""
-    sets = _closing_sets(cut_lineage(oriented_edges(edges)))
+    sets = _closing_sets(*materialized_oriented(edges))
     return sets.agg(F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("long").alias("triangles"))
 
 
@@ -334,8 +359,7 @@ def approx_triangles(edges: DataFrame, budget: int = 2_000_000, rel_sd: float =
     confidence) or ``p`` reaches 1, an exact count. A graph without triangles
     therefore always ends with the exact count 0.
     """
-    o = cut_lineage(oriented_edges(edges))
-    m = o.count()
+    o, m = materialized_oriented(edges)
     if m == 0:
         return 0.0
     p = min(1.0, budget / m)
@@ -345,7 +369,7 @@ def approx_triangles(edges: DataFrame, budget: int = 2_000_000, rel_sd: float =
         if p < 1.0:
             keep = F.pmod(F.xxhash64(F.lit(seed), "u", "v"), F.lit(scale)) < F.lit(int(p * scale))
         t = F.size("common").cast("double")
-        s1, s2 = _closing_sets(o, keep).agg(F.sum(t), F.sum(t * t)).first()
+        s1, s2 = _closing_sets(o, m, keep).agg(F.sum(t), F.sum(t * t)).first()
         s1, s2 = s1 or 0.0, s2 or 0.0
         if p >= 1.0:
             return float(s1)
