@@ -255,3 +255,8 @@ def run_community_analysis(spark: SparkSession, base: str, out: str) -> DataFram
         F.try_divide(F.col("total"), F.col("n").cast("double")).alias("average"),
         (F.coalesce(F.col("total"), F.lit(0)) / 3).cast("long").alias("triangles"))
     return _summary(complete, vertices, edges, components, tri)
+
+
+def scan_stop_word_list(spark: SparkSession, base: str) -> DataFrame:
+    """The word-counting stop list (list ``english``) plus the strings 1 to 10."""
+    return scan_stop_words(spark, base)
