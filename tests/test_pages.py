@@ -88,3 +88,28 @@ def test_frontier_and_reachability(spark):
     reach = {r.url: r.depth for r in crawl.reachable_pages(links, crawl.list_page_seeds(df)).collect()}
     assert reach == {"https://f.example/forums/a/": 0, "https://f.example/threads/b/": 1,
                      "https://f.example/threads/c/": 1, "https://f.example/threads/d/": 2}
+
+
+def test_article_and_author_counts_match_a_pattern_count(spark, sf001):
+    """Brute force over the stored pages: articles counted by a pattern outside
+    scripts, and usernames read by a pattern, equal what the parser extracts."""
+    import html as html_lib
+    import re
+    from collections import Counter
+
+    import duckdb
+
+    from forumlens.plans import ingest
+
+    rows = duckdb.connect().execute(
+        f"SELECT page_id, html FROM read_parquet('{sf001}/forum_pages.parquet') "
+        "WHERE status = 200 AND html IS NOT NULL").fetchall()
+    want_counts, want_authors = Counter(), Counter()
+    for page_id, text in rows:
+        body = re.sub(r"<script.*?</script>", "", text, flags=re.S)
+        want_counts[page_id] = len(re.findall(r'<article[^>]*data-content="post', body))
+        want_authors.update(html_lib.unescape(a) for a in
+                            re.findall(r'<a [^>]*class="username"[^>]*>([^<]*)</a>', body))
+    posts = ingest.extract_posts(spark, sf001).collect()
+    assert Counter(r.page_id for r in posts) == +want_counts
+    assert Counter(r.author for r in posts if r.author is not None) == want_authors
