@@ -204,8 +204,6 @@ def community_report(spark: SparkSession, base: str, out: str | None = None) ->
 
 def _summary(complete: DataFrame, vertices: DataFrame, edges: DataFrame,
              components: DataFrame | None = None, tri: DataFrame | None = None) -> DataFrame:
-    vertices = vertices.persist()
-    edges = edges.persist()
     components = components if components is not None else graph.connected_components(vertices, edges)
     sizes = graph.community_sizes(components).agg(
         F.count(F.lit(1)).alias("components"), F.max("count").alias("largest_component"))

@@ -16,7 +16,7 @@ from forumlens.functions import text
 from forumlens.operators import cleaning, crawl, pages as page_ops, posts
 from forumlens.sources import stores
 from forumlens.sources.messages import publish
-from forumlens.sources.tables import (fetched_pages, scan_forum_pages, scan_lemma_lexicon,
+from forumlens.sources.tables import (scan_forum_pages, scan_lemma_lexicon,
                                       scan_post_store, scan_scraped_items, scan_stop_list)
 
 def _item_columns() -> list:
@@ -209,10 +209,6 @@ def crawl_reachability(spark: SparkSession, base: str) -> DataFrame:
     return crawl.reachable_pages(links, crawl.list_page_seeds(stored))
 
 
-def fetched(spark: SparkSession, base: str) -> DataFrame:
-    return fetched_pages(scan_forum_pages(spark, base))
-
-
 def model_lemmatize(spark: SparkSession, base: str) -> DataFrame:
     """Post bodies lemmatised by the suffix-rule model learned from the lexicon."""
     from forumlens.operators.lemma_model import model_lemmatize as lemmatise
