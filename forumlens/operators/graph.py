@@ -188,10 +188,12 @@ def _canonical(a, b) -> list:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    # Each vertex u links its larger neighbours to m(u), the smallest of u and
+    # its neighbours. m(u) is a partial (map-side) min aggregate, so a vertex
+    # with millions of neighbours never gathers them in one place.
     d = both_directions(edges)
-    m = F.least(F.col("u"), F.min("v").over(Window.partitionBy("u")))
-    return (d.withColumn("m", m)
-            .where(F.col("v") > F.col("u"))
+    m = d.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    return (d.where(F.col("v") > F.col("u")).join(m, "u")
             .select(*_canonical(F.col("v"), F.col("m")))
             .distinct())
 
@@ -199,10 +201,10 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     # Every edge is handled at its larger endpoint u; its smaller neighbours
     # are linked to the smallest of them, and so is u itself.
-    m = F.min("dst").over(Window.partitionBy("src"))
-    linked = edges.withColumn("m", m)
+    m = edges.groupBy("src").agg(F.min("dst").alias("m"))
+    linked = edges.join(m, "src")
     return (linked.select(*_canonical(F.col("dst"), F.col("m")))
-            .unionByName(linked.select(*_canonical(F.col("src"), F.col("m"))))
+            .unionByName(m.select(*_canonical(F.col("src"), F.col("m"))))
             .where(F.col("src") != F.col("dst"))
             .distinct())
 
