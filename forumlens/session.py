@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,11 @@ def build_session(master: str | None = None, app: str = "forumlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, as configured on the session.
 
-    Iterative operators cut their lineage with reliable checkpoints written
-    under ``spark.checkpoint.dir``. The folder must be visible to every
-    executor, so the library never invents one; callers configure it.
+    Iterative operators cut their lineage with tables written under
+    ``spark.checkpoint.dir``. On a cluster the folder must be visible to every
+    executor, so the library never invents one there and raises instead. A
+    single-machine session (``local`` master) without the setting gets a
+    fresh temporary folder, since its one machine is the whole cluster.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="forumlens-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; iterative operators need a shared "
