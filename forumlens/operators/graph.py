@@ -132,6 +132,27 @@ def coposting_graph(complete: DataFrame, chunk: int = DEFAULT_TOPIC_CHUNK
     return vertices, edges
 
 
+def topic_star_edges(members_with_ids: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` linking every author of a topic to the topic's
+    smallest id.
+
+    They connect exactly the authors the co-posting edges connect, with one
+    edge per thread participation instead of one per pair of participants, so
+    components never need the quadratic pair table. The per-topic minimum is
+    a partial aggregate, so a megathread is reduced before any shuffle.
+    """
+    m = members_with_ids.groupBy("topic").agg(F.min("id").alias("dst"))
+    return (members_with_ids.join(m, "topic")
+            .where(F.col("id") > F.col("dst"))
+            .select(F.col("id").alias("src"), "dst").distinct())
+
+
+def component_graph(complete: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(vertices, star_edges)``: a graph with the co-posting graph's components."""
+    vertices = author_ids(complete)
+    return vertices, topic_star_edges(member_ids(complete, vertices))
+
+
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each undirected edge as two directed rows ``(u, v)``."""
     return (edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
@@ -225,8 +246,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
                          max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
     """``(author, id, component)``; component = smallest id in the component.
 
-    An isolated author is its own component. Raises if ``max_rounds`` is
-    reached before the rounds converge.
+    ``edges`` may be any edge set with the same connectivity, such as
+    ``topic_star_edges``. An isolated author is its own component. Raises if
+    ``max_rounds`` is reached before the rounds converge.
     """
     current = cut_lineage(edges.select("src", "dst"))
     for _ in range(max_rounds):

@@ -98,7 +98,7 @@ def author_degrees(spark: SparkSession, base: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, base: str) -> DataFrame:
-    return graph.connected_components(*_graph(spark, base))
+    return graph.connected_components(*graph.component_graph(complete_posts(spark, base)))
 
 
 def community_sizes(spark: SparkSession, base: str) -> DataFrame:
@@ -149,8 +149,7 @@ def approx_top_words(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 def community_top_words(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """Per component, its ``k`` most frequent non-stop words (distinct bodies)."""
     complete = complete_posts(spark, base)
-    vertices, edges = graph.coposting_graph(complete)
-    comps = graph.connected_components(vertices, edges).select("author", "component")
+    comps = graph.connected_components(*graph.component_graph(complete)).select("author", "component")
     bodies = complete.select("author", "content").join(comps, "author").select(
         "component", "content").distinct()
     from forumlens.functions.text import word_tokens as tokens
@@ -184,7 +183,7 @@ def cohort_totals(spark: SparkSession, base: str, cutoff: int = cohorts.DEFAULT_
 
 def community_join_cohorts(spark: SparkSession, base: str) -> DataFrame:
     complete = complete_posts(spark, base)
-    comps = graph.connected_components(*graph.coposting_graph(complete))
+    comps = graph.connected_components(*graph.component_graph(complete))
     return cohorts.community_join_cohorts(cohorts.author_join_years(complete), comps)
 
 
@@ -204,7 +203,9 @@ def community_report(spark: SparkSession, base: str, out: str | None = None) ->
 
 def _summary(complete: DataFrame, vertices: DataFrame, edges: DataFrame,
              components: DataFrame | None = None, tri: DataFrame | None = None) -> DataFrame:
-    components = components if components is not None else graph.connected_components(vertices, edges)
+    if components is None:
+        components = graph.connected_components(vertices, graph.topic_star_edges(
+            graph.member_ids(complete, vertices)))
     sizes = graph.community_sizes(components).agg(
         F.count(F.lit(1)).alias("components"), F.max("count").alias("largest_component"))
     size = graph.graph_size(vertices, edges)
@@ -238,7 +239,8 @@ def run_community_analysis(spark: SparkSession, base: str, out: str) -> DataFram
     e.write.mode("overwrite").parquet(f"{out}/edges")
     vertices = spark.read.parquet(f"{out}/vertices")
     edges = spark.read.parquet(f"{out}/edges")
-    graph.connected_components(vertices, edges).write.mode("overwrite").parquet(f"{out}/components")
+    stars = graph.topic_star_edges(graph.member_ids(complete, vertices))
+    graph.connected_components(vertices, stars).write.mode("overwrite").parquet(f"{out}/components")
     components = spark.read.parquet(f"{out}/components")
     graph.community_sizes(components).write.mode("overwrite").parquet(f"{out}/community_sizes")
     graph.triangle_counts(vertices, edges).write.mode("overwrite").parquet(f"{out}/triangle_counts")

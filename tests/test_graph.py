@@ -56,6 +56,9 @@ def check(spark, posts, chunk=graph.DEFAULT_TOPIC_CHUNK):
     assert {(r.src, r.dst) for r in edges.collect()} == want_edges
     comps = graph.connected_components(vertices, edges)
     assert {r.id: r.component for r in comps.collect()} == want_comp
+    df = spark.createDataFrame(posts, "topic string, author string")
+    stars = graph.connected_components(*graph.component_graph(df))
+    assert {r.id: r.component for r in stars.collect()} == want_comp
     tri = graph.triangle_counts(vertices, edges)
     assert {r.id: r["count"] for r in tri.collect()} == want_tri
     size = graph.graph_size(vertices, edges).first()
