@@ -113,3 +113,29 @@ def test_article_and_author_counts_match_a_pattern_count(spark, sf001):
     posts = ingest.extract_posts(spark, sf001).collect()
     assert Counter(r.page_id for r in posts) == +want_counts
     assert Counter(r.author for r in posts if r.author is not None) == want_authors
+
+
+def test_reachability_equals_a_plain_breadth_first_search(spark, sf001):
+    """Brute force: a queue-based search over the collected link table."""
+    from collections import deque
+
+    from forumlens.sources.tables import scan_forum_pages
+
+    stored = scan_forum_pages(spark, sf001)
+    links = pages.page_links(stored)
+    adjacency: dict[str, set[str]] = {}
+    for r in links.select("url", "target").collect():
+        adjacency.setdefault(r.url, set()).add(r.target)
+    seeds = [r.url for r in crawl.list_page_seeds(stored).collect()]
+    want = {s: 0 for s in seeds}
+    queue = deque(seeds)
+    while queue:
+        u = queue.popleft()
+        for v in adjacency.get(u, ()):
+            if v not in want:
+                want[v] = want[u] + 1
+                queue.append(v)
+    got = {r.url: r.depth for r in crawl.reachable_pages(links, crawl.list_page_seeds(stored)).collect()}
+    assert got == want
+    single = crawl.reachable_pages(links, crawl.list_page_seeds(stored), two_hop_growth=0)
+    assert {r.url: r.depth for r in single.collect()} == want
