@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from forumlens.operators import crawl, pages
 
 THREAD = """<!DOCTYPE html><html><head><script>var t = "<div class='bbWrapper'>fake</div><a class=\\"username\\">x</a>";</script></head>
@@ -115,8 +117,10 @@ def test_article_and_author_counts_match_a_pattern_count(spark, sf001):
     assert Counter(r.author for r in posts if r.author is not None) == want_authors
 
 
-def test_reachability_equals_a_plain_breadth_first_search(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_reachability_equals_a_plain_breadth_first_search(spark, request, folder):
     """Brute force: a queue-based search over the collected link table."""
+    sf001 = request.getfixturevalue(folder)
     from collections import deque
 
     from forumlens.sources.tables import scan_forum_pages
@@ -137,5 +141,5 @@ def test_reachability_equals_a_plain_breadth_first_search(spark, sf001):
                 queue.append(v)
     got = {r.url: r.depth for r in crawl.reachable_pages(links, crawl.list_page_seeds(stored)).collect()}
     assert got == want
-    single = crawl.reachable_pages(links, crawl.list_page_seeds(stored), two_hop_growth=0)
+    single = crawl.reachable_pages(links, crawl.list_page_seeds(stored), max_stride=1)
     assert {r.url: r.depth for r in single.collect()} == want
