@@ -81,3 +81,24 @@ def scan_entities(spark: SparkSession, base: str, name: str) -> DataFrame:
     if name not in ENTITY_TABLES:
         raise ValueError(f"unknown entity {name!r}; expected one of {sorted(ENTITY_TABLES)}")
     return read_table(spark, base, ENTITY_TABLES[name])
+
+
+def scan_entities_jdbc(spark: SparkSession, url: str, name: str, *, table: str | None = None,
+                       partitions: int = 16, properties: dict[str, str] | None = None) -> DataFrame:
+    """One table of the relational model read from a database over JDBC.
+
+    The read is split into ``partitions`` parallel range queries on ``id``;
+    the id bounds come from one ``min``/``max`` query, so every executor
+    reads its own slice and no single connection carries the table.
+    """
+    if name not in ENTITY_TABLES and table is None:
+        raise ValueError(f"unknown entity {name!r}; expected one of {sorted(ENTITY_TABLES)}")
+    dbtable = table or ENTITY_TABLES[name]
+    props = dict(properties or {})
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {dbtable}) b",
+                              properties=props).first())
+    if bounds is None or bounds[0] is None:
+        return spark.read.jdbc(url, dbtable, properties=props)
+    return spark.read.jdbc(url, dbtable, column="id", lowerBound=int(bounds[0]),
+                           upperBound=int(bounds[1]) + 1, numPartitions=partitions,
+                           properties=props)
