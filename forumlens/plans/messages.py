@@ -113,3 +113,13 @@ def top_authors_per_window(spark: SparkSession, base: str, k: int = 10) -> DataF
 def publish_leaderboard(spark: SparkSession, base: str, now=None, k: int = 10) -> DataFrame:
     board = windows.top_closed(author_counts(spark, base), "author", _now(spark, base, now), k)
     return windows.board_json(board)
+
+
+def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantine of records that are not JSON objects: ``(partition,
+    offset, ts, value)`` with the raw value as text (null stays null)."""
+    from forumlens.functions.messages import decode_post_fields
+    text = msg.value_text("value")
+    malformed = decode_post_fields(text)["malformed"]
+    return (_records(spark, base).where(malformed)
+            .select("partition", "offset", F.col("timestamp").alias("ts"), text.alias("value")))

@@ -29,7 +29,7 @@ def leaderboard_stream(spark: SparkSession, base: str, now=None) -> DataFrame:
         now = newest_timestamp(read_topic(spark, _topic(base)))
     q = jobs.leaderboard_stream(spark, _topic(base), f"{run}/checkpoint", f"{run}/board",
                                 f"{run}/result_topic", now=now, trigger=jobs.DRAIN_TRIGGER)
-    jobs._drain(q)
+    jobs.drain(q)
     return spark.read.parquet(f"{run}/board")
 
 
@@ -37,7 +37,7 @@ def top_authors_console_stream(spark: SparkSession, base: str) -> DataFrame:
     run = jobs.run_folder(spark, "top-authors-console")
     q = jobs.console_top_stream(spark, _topic(base), f"{run}/checkpoint", "author",
                                 f"{run}/out", trigger=jobs.DRAIN_TRIGGER)
-    jobs._drain(q)
+    jobs.drain(q)
     return spark.read.parquet(f"{run}/out").select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "rank", "author", "count")
@@ -47,7 +47,7 @@ def top_words_console_stream(spark: SparkSession, base: str) -> DataFrame:
     run = jobs.run_folder(spark, "top-words-console")
     q = jobs.console_top_stream(spark, _topic(base), f"{run}/checkpoint", "word",
                                 f"{run}/out", trigger=jobs.DRAIN_TRIGGER)
-    jobs._drain(q)
+    jobs.drain(q)
     return spark.read.parquet(f"{run}/out").select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "rank", "word", "count")
@@ -58,7 +58,7 @@ def watermarked_author_counts(spark: SparkSession, base: str,
     run = jobs.run_folder(spark, "watermarked-counts")
     q = jobs.watermarked_author_counts(spark, _topic(base), f"{run}/checkpoint", f"{run}/out",
                                        watermark, trigger=jobs.DRAIN_TRIGGER)
-    jobs._drain(q)
+    jobs.drain(q)
     return spark.read.parquet(f"{run}/out")
 
 
@@ -72,6 +72,6 @@ def console_sink(spark: SparkSession, base: str) -> DataFrame:
         windows.sliding_counts(decode_posts(read_topic(spark, _topic(base), streaming=True)),
                                "author"), "author")
     q = jobs.console_sink(counts, f"{run}/checkpoint", trigger=jobs.DRAIN_TRIGGER)
-    jobs._drain(q)
+    jobs.drain(q)
     return windows.flatten_window(
         windows.sliding_counts(decode_posts(read_topic(spark, _topic(base))), "author"), "author")
