@@ -99,7 +99,7 @@ def console_top_stream(spark: SparkSession, topic_path: str, checkpoint: str, ke
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         top = windows.top_recent(batch, key, F.current_timestamp(), k).persist()
-        top.select("window", key, "count").show(k, truncate=False)
+        top.select("window", key, "count").orderBy("rank").show(k, truncate=False)
         if out_path is not None:
             top.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         top.unpersist()
@@ -108,8 +108,12 @@ def console_top_stream(spark: SparkSession, topic_path: str, checkpoint: str, ke
 
 
 def console_sink(df: DataFrame, checkpoint: str, mode: str = "complete",
-                 trigger: dict = LIVE_TRIGGER, rows: int = 1000):
-    """Print the whole streaming result, untruncated, on every trigger."""
+                 trigger: dict = LIVE_TRIGGER, rows: int = 2**31 - 1):
+    """Print the whole streaming result, untruncated, on every trigger.
+
+    The console sink gathers what it prints on the driver; it is meant for
+    watching small results, such as a leaderboard, not for large tables.
+    """
     return (df.writeStream.format("console").outputMode(mode)
             .option("truncate", "false").option("numRows", rows)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
