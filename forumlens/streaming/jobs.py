@@ -99,7 +99,7 @@ def console_top_stream(spark: SparkSession, topic_path: str, checkpoint: str, ke
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         top = windows.top_recent(batch, key, F.current_timestamp(), k).persist()
-        top.select("window", key, "count").orderBy("rank").show(k, truncate=False)
+        top.orderBy("rank").select("window", key, "count").show(k, truncate=False)
         if out_path is not None:
             top.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         top.unpersist()
