@@ -118,3 +118,23 @@ def test_board_fills_from_older_windows(spark):
     assert len(board) == 10
     assert [r["start"].minute for r in board] == [1] * 3 + [0] * 7
     assert [r["rank"] for r in board] == list(range(1, 11))
+
+
+def test_text_functions_agree_with_python_unicode_rules(spark):
+    """Brute force: the same rules written with Python's ``regex`` module,
+    over random strings of letters, digits, marks, spaces and separators."""
+    import random
+
+    import regex
+
+    chars = list("aZé İıßẞΣσςǅ²½Ⅳ٣_-'’  ​ 　\t\n\x85\x1c🙂日本ǲﬁ")
+    rng = random.Random(3)
+    samples = ["".join(rng.choice(chars) for _ in range(rng.randrange(0, 12))) for _ in range(2000)]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    rows = df.select("s", text.word_tokens("s").alias("w"), text.collapse_whitespace("s").alias("c"),
+                     text.ws_tokens("s").alias("t")).collect()
+    ws = r"[\p{Z}\x09-\x0D\x1C-\x1F\x85]"
+    for r in rows:
+        assert r.w == regex.findall(r"[\p{L}\p{N}_]+", r.s.lower()), repr(r.s)
+        assert r.c == regex.sub(f"^{ws}+|{ws}+$", "", regex.sub(f"{ws}+", " ", r.s)), repr(r.s)
+        assert r.t == regex.findall(r"[^\p{Z}\x09-\x0D\x1C-\x1F\x85]+", r.s), repr(r.s)
