@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from forumlens.functions.messages import encode_json
 from forumlens.functions import text
-from forumlens.operators import cleaning, crawl, pages as page_ops, posts
+from forumlens.operators import cleaning, crawl, linguistic, pages as page_ops, posts
+from forumlens.operators.lemma_model import model_lemmatize as lemmatise
 from forumlens.sources import stores
 from forumlens.sources.messages import publish
 from forumlens.sources.tables import (scan_forum_pages, scan_lemma_lexicon,
@@ -41,7 +42,6 @@ def collapse_whitespace(spark: SparkSession, base: str) -> DataFrame:
 
 
 def remove_stop_tokens(spark: SparkSession, base: str) -> DataFrame:
-    from forumlens.operators import linguistic
     store = scan_post_store(spark, base).select("doc_id", "content")
     return linguistic.remove_stop_tokens(store, scan_stop_list(spark, base, "nlp"), key="doc_id")
 
@@ -52,7 +52,6 @@ def remove_symbol_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lemmatize(spark: SparkSession, base: str) -> DataFrame:
-    from forumlens.operators import linguistic
     store = scan_post_store(spark, base).select("doc_id", "content")
     return linguistic.lemmatize(store, scan_lemma_lexicon(spark, base), key="doc_id")
 
@@ -211,6 +210,5 @@ def crawl_reachability(spark: SparkSession, base: str) -> DataFrame:
 
 def model_lemmatize(spark: SparkSession, base: str) -> DataFrame:
     """Post bodies lemmatised by the suffix-rule model learned from the lexicon."""
-    from forumlens.operators.lemma_model import model_lemmatize as lemmatise
     store = scan_post_store(spark, base).select("doc_id", "content")
     return lemmatise(store, scan_lemma_lexicon(spark, base))
