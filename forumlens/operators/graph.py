@@ -316,15 +316,28 @@ def _closing_sets(oriented: DataFrame, m: int, keep=None) -> DataFrame:
     shuffled, never the wedges themselves. The ``m`` edges are spread over
     ``m / EDGES_PER_TASK`` tasks (at least one per core). ``keep``
     optionally samples edges.
+
+    In-degrees are not bounded: a hub author is the target of most edges.
+    Targets with more than one task's share of edges are few (at most the
+    task count), so their out-lists (each at most sqrt(2m) long) are
+    broadcast and their edges never meet in one task; the other targets
+    join by shuffle.
     """
     adj = oriented.groupBy("u").agg(F.collect_list("v").alias("nu"))
     e = oriented.select("u", "v")
     if keep is not None:
         e = e.where(keep)
     cores = oriented.sparkSession.sparkContext.defaultParallelism
-    e = e.repartition(max(cores, -(-m // EDGES_PER_TASK)), "u", "v")
+    tasks = max(cores, -(-m // EDGES_PER_TASK))
+    share = max(EDGES_PER_TASK, m // tasks)
+    hot = (oriented.groupBy("v").agg(F.count(F.lit(1)).alias("_in"))
+           .where(F.col("_in") > share).select("v"))
+    e = e.repartition(tasks, "u", "v").join(adj, "u")
     nv = adj.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
-    return (e.join(adj, "u").join(nv, "v")
+    hot_lists = nv.join(F.broadcast(hot), "v")
+    to_hot = e.join(F.broadcast(hot), "v").join(F.broadcast(hot_lists), "v")
+    to_rest = e.join(F.broadcast(hot), "v", "left_anti").join(nv, "v")
+    return (to_hot.unionByName(to_rest)
             .select("u", "v", F.array_intersect("nu", "nv").alias("common")))
 
 

@@ -104,3 +104,16 @@ def test_approximate_triangles_close_to_exact(spark):
     sampled = graph.approx_triangles(edges, budget=300)
     assert abs(sampled - exact) <= 0.05 * exact
     assert graph.approx_triangles(run(spark, [("t", "a"), ("t", "b")])[1]) == 0.0
+
+
+def test_hub_targets_take_the_broadcast_path(spark, monkeypatch):
+    # A hub author in every thread plus random others; with tiny task shares
+    # many targets count as hubs, so both join paths are exercised.
+    monkeypatch.setattr(graph, "EDGES_PER_TASK", 3)
+    rng = random.Random(13)
+    posts = [(f"t{rng.randrange(10)}", f"a{rng.randrange(25)}") for _ in range(90)]
+    posts += [(f"t{t}", "hub") for t in range(10)]
+    _, _, _, want_tri = brute(posts)
+    vertices, edges = run(spark, posts)
+    got = {r.id: r["count"] for r in graph.triangle_counts(vertices, edges).collect()}
+    assert got == want_tri
