@@ -330,15 +330,19 @@ def _closing_sets(oriented: DataFrame, m: int, keep=None) -> DataFrame:
     cores = oriented.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, -(-m // EDGES_PER_TASK))
     share = max(EDGES_PER_TASK, m // tasks)
-    hot = (oriented.groupBy("v").agg(F.count(F.lit(1)).alias("_in"))
-           .where(F.col("_in") > share).select("v"))
+    # At most m / share <= tasks targets can exceed the share, so the list is
+    # bounded by the task count.
+    hubs = [r[0] for r in oriented.groupBy("v").agg(F.count(F.lit(1)).alias("_in"))
+            .where(F.col("_in") > share).select("v").limit(tasks + 1).collect()]
     e = e.repartition(tasks, "u", "v").join(adj, "u")
     nv = adj.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
-    hot_lists = nv.join(F.broadcast(hot), "v")
-    to_hot = e.join(F.broadcast(hot), "v").join(F.broadcast(hot_lists), "v")
-    to_rest = e.join(F.broadcast(hot), "v", "left_anti").join(nv, "v")
-    return (to_hot.unionByName(to_rest)
-            .select("u", "v", F.array_intersect("nu", "nv").alias("common")))
+    if hubs:
+        is_hub = F.col("v").isin(hubs)
+        to_hub = e.where(is_hub).join(F.broadcast(nv.where(is_hub)), "v")
+        joined = to_hub.unionByName(e.where(~is_hub).join(nv.where(~is_hub), "v"))
+    else:
+        joined = e.join(nv, "v")
+    return joined.select("u", "v", F.array_intersect("nu", "nv").alias("common"))
 
 
 def triangles(edges: DataFrame) -> DataFrame:
