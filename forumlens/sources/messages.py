@@ -79,12 +79,6 @@ def decode_posts(records: DataFrame) -> DataFrame:
                           *[fields[k].alias(k) for k in ("topic", "author", "content", "malformed")])
 
 
-def malformed_records(records: DataFrame) -> DataFrame:
-    """Records whose value is not a JSON object, with their raw value."""
-    return (decode_posts(records).where("malformed")
-            .join(records.select("partition", "offset", "value"), ["partition", "offset"]))
-
-
 def to_records(values: DataFrame, topic: str, partitions: int | None = None,
                timestamp=None, start_offset: int = 0) -> DataFrame:
     """Lay out message values as broker records for a file-backed topic.

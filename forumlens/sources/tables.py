@@ -44,11 +44,6 @@ def fetched_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("status") == 200) & F.col("html").isNotNull())
 
 
-def scan_messages(spark: SparkSession, base: str, name: str = "post_messages") -> DataFrame:
-    """A broker topic stored in the broker's record layout."""
-    return read_table(spark, base, name)
-
-
 def scan_stop_list(spark: SparkSession, base: str, list_name: str) -> DataFrame:
     """Words of one stop list (``english`` or ``nlp``), one row per line."""
     return (read_table(spark, base, "stop_words")

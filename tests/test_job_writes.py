@@ -50,3 +50,23 @@ def test_community_analysis_tables(spark, sf001, tmp_path):
     for table in ("vertices", "edges", "components", "community_sizes", "triangle_counts",
                   "top_words", "year_counts"):
         assert spark.read.parquet(f"{out}/{table}").count() > 0, table
+
+
+def test_feed_store_counts_and_post_stream_writes(spark, sf001, tmp_path):
+    feed = str(tmp_path / "feed")
+    ingest.run_export_json_feed(spark, sf001, feed)
+    assert spark.read.option("multiLine", "true").json(feed).count() == \
+        ingest.export_json_feed(spark, sf001).count()
+    store = str(tmp_path / "store")
+    ingest.run_store_scraped_items(spark, sf001, store)
+    ingest.run_store_scraped_items(spark, sf001, store)
+    assert spark.read.parquet(store).count() == 2 * spark.read.parquet(
+        f"{sf001}/scraped_items.parquet").count()
+    counts = str(tmp_path / "post_counts")
+    from forumlens.plans import entities
+    entities.run_user_post_counts(spark, sf001, counts)
+    entities.run_user_post_counts(spark, sf001, counts)
+    assert spark.read.parquet(counts).count() == entities.user_post_counts(spark, sf001).count()
+    topic = str(tmp_path / "posts-topic")
+    ingest.run_crawl_to_post_stream(spark, sf001, "forum-posts", path=topic)
+    assert read_topic(spark, topic).count() == ingest.extract_own_text(spark, sf001).count()
