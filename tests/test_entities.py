@@ -60,3 +60,16 @@ def test_post_counts_sum_to_known_posts(spark, odd):
     chart = entities.chart_series(spark, odd).first()
     assert len(chart.labels) == len(chart.data) <= 10
     assert chart.data == sorted(chart.data, reverse=True)
+
+
+def test_submission_with_unknown_user_and_blank_content(spark):
+    # Made-up accounts, topics and submissions.
+    users = spark.createDataFrame([(1, "ann")], "id long, name string")
+    topics = spark.createDataFrame([(10, "t")], "id long, name string")
+    new = spark.createDataFrame([(1, 99, 10, " \t"), (2, 1, 10, "ok"), (3, None, None, None)],
+                                "submission_id long, user_id long, topic_id long, content string")
+    from forumlens.operators import entities as ent
+    got = {r.submission_id: (r.accepted, r.errors)
+           for r in ent.check_submissions(new, users, topics).collect()}
+    assert got == {1: (False, ["content", "user"]), 2: (True, []),
+                   3: (False, ["content", "topic", "user"])}

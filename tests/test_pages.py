@@ -143,3 +143,10 @@ def test_reachability_equals_a_plain_breadth_first_search(spark, request, folder
     assert got == want
     single = crawl.reachable_pages(links, crawl.list_page_seeds(stored), max_stride=1)
     assert {r.url: r.depth for r in single.collect()} == want
+
+
+def test_reachability_small_cycle(spark):
+    links = spark.createDataFrame([("a", "b"), ("b", "a"), ("c", "d")], "url string, target string")
+    seeds = spark.createDataFrame([("a",)], "url string")
+    got = {r.url: r.depth for r in crawl.reachable_pages(links, seeds).collect()}
+    assert got == {"a": 0, "b": 1}
