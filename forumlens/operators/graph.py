@@ -250,8 +250,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     ``topic_star_edges``. An isolated author is its own component. Raises if
     ``max_rounds`` is reached before the rounds converge.
     """
-    current = cut_lineage(edges.select("src", "dst"))
-    for _ in range(max_rounds):
+    # One round always runs (a star forest is its own fixed point), so the
+    # input needs no separate materialisation or check.
+    current = cut_lineage(_small_star(_large_star(edges.select("src", "dst"))))
+    for _ in range(max_rounds - 1):
         if _is_star_forest(current):
             break
         current = cut_lineage(_small_star(_large_star(current)))
