@@ -230,6 +230,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _star_round(edges: DataFrame) -> DataFrame:
+    return cut_lineage(_small_star(cut_lineage(_large_star(edges))))
+
+
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every component is a star centred on its smallest vertex:
     no vertex has two smaller neighbours or both a smaller and a larger one."""
@@ -251,12 +255,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     ``max_rounds`` is reached before the rounds converge.
     """
     # One round always runs (a star forest is its own fixed point), so the
-    # input needs no separate materialisation or check.
-    current = cut_lineage(_small_star(_large_star(edges.select("src", "dst"))))
+    # input needs no separate check. Each half-round reads its input twice
+    # (for the minimum and for the links), so each is materialised once.
+    current = _star_round(cut_lineage(edges.select("src", "dst")))
     for _ in range(max_rounds - 1):
         if _is_star_forest(current):
             break
-        current = cut_lineage(_small_star(_large_star(current)))
+        current = _star_round(current)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = both_directions(current).groupBy("u").agg(
