@@ -92,3 +92,15 @@ def test_approx_distinct_authors_bounds(spark, sf001):
 @pytest.mark.parametrize("start,expect_rows", [("earliest", True), ("latest", False)])
 def test_read_post_stream_start(spark, sf001, start, expect_rows):
     assert (messages.read_post_stream(spark, sf001, start).count() > 0) == expect_rows
+
+
+def test_validate_posts_required_fields(spark, odd):
+    none_required = community.validate_stored_posts(spark, odd, required=())
+    assert none_required.where("reject_reason is not null").count() == 0
+    only_author = community.validate_stored_posts(spark, odd, required=("author",))
+    reasons = {r.reject_reason for r in only_author.select("reject_reason").distinct().collect()}
+    assert reasons <= {None, "author"}
+    spaces = spark.createDataFrame([("1", " ", "a", "j", "c")],
+                                   "doc_id string, topic string, author string, join_date string, content string")
+    from forumlens.operators.posts import validate_posts
+    assert validate_posts(spaces).first().reject_reason is None
