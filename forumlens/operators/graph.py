@@ -15,11 +15,13 @@ Scale notes
   right side replicated per bucket, so no single task receives more than
   ``chunk x m`` pairs.
 * Connected components use the alternating large-star / small-star rounds of
-  Kiveris et al. (SoCC 2014), which converge in O(log^2 n) rounds; each round
-  is checkpointed to cut lineage.
+  Kiveris et al. (SoCC 2014), which converge in O(log^2 n) rounds, on
+  per-topic star edges (linear in thread participation); each half-round is
+  written under the checkpoint folder to cut lineage.
 * Triangles are counted on edges oriented by (degree, id) (Suri and
   Vassilvitskii, WWW 2011), which bounds every vertex's out-degree by
-  sqrt(2m) so that the wedge join has no hot key.
+  sqrt(2m); each edge intersects its two out-lists, and the few targets with
+  more than a task's share of edges get their lists broadcast.
 """
 
 from __future__ import annotations
