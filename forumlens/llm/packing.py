@@ -90,14 +90,12 @@ def plan_windows(counts: np.ndarray, window: int = WINDOW) -> list[tuple[int, in
             if times := int(min(fitted[i], most)):
                 place([(a, 2)] if a == b else [(a, 1), (b, k)], times)
     while left.any():
-        parts, room = [], window
-        while room > 0 and len(fitting := np.flatnonzero(left[:room + 1])):
-            length = int(fitting[-1])
-            if parts and parts[-1][0] == length:
-                break
-            together = int(min(left[length], room // length))
-            parts.append((length, together))
-            room -= length * together
+        parts, room, below = [], window, window + 1
+        while len(fitting := np.flatnonzero(left[:min(room + 1, below)])):
+            below = int(fitting[-1])
+            together = int(min(left[below], room // below))
+            parts.append((below, together))
+            room -= below * together
         place(parts, int(min(left[length] // together for length, together in parts)))
     return plan
 
