@@ -186,6 +186,19 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                        .select("src", "dst"))
 
 
+def spanning_forest(nodes: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """The fewest links that keep the components of a matrix of links."""
+    left, out = set(range(len(nodes))), []
+    while left:
+        reached = [left.pop()]
+        for a in reached:
+            for b in left.intersection(np.flatnonzero(linked[a]).tolist()):
+                left.discard(b)
+                reached.append(b)
+                out.append((int(nodes[a]), int(nodes[b])))
+    return out
+
+
 def spanning_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links among a block of sets, reduced to the fewest with the same components."""
     sizes = np.array([len(own) for own in sets])
@@ -201,15 +214,7 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int,
         held[rows[here], at[here] - start] = 1
         both += held @ held.T
     linked = both * 100 >= (sizes[:, None] + sizes[None, :] - both) * THRESHOLD_PERCENT
-    left, out = set(range(len(sets))), []
-    while left:
-        reached = [left.pop()]
-        for a in reached:
-            for b in left.intersection(np.flatnonzero(linked[a]).tolist()):
-                left.discard(b)
-                reached.append(b)
-                out.append((int(nodes[a]), int(nodes[b])))
-    return out
+    return spanning_forest(nodes, linked)
 
 
 def family_links(families: DataFrame, sets: DataFrame) -> DataFrame:

@@ -143,3 +143,21 @@ def secret_digest(found: DataFrame) -> DataFrame:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Credentials in all stored documents."""
     return secret_digest(find_secrets(read_table(spark, base, "documents")))
+
+
+def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with every span of ``found`` replaced by ``[kind]``; overlapping spans become one."""
+    spans = (found.where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+             .select(F.col("doc_id").alias("_scanned"), F.col("spans").alias("_spans")))
+    text = F.col(text_col)
+    cut = F.aggregate(
+        "_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("done")),
+        lambda s, one: F.struct(
+            F.greatest(s["at"], one["end"]).alias("at"),
+            F.when(one["start"] >= s["at"], F.concat(
+                s["done"], F.substring(text, s["at"] + 1, one["start"] - s["at"]), F.lit("["), one["kind"], F.lit("]")))
+            .otherwise(s["done"]).alias("done")),
+        lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
+    joined = docs.join(spans, docs[id_col] == spans["_scanned"], "left")
+    return joined.select(*[(F.when(F.col("_spans").isNull(), text).otherwise(cut).alias(c) if c == text_col else docs[c])
+                           for c in docs.columns])
