@@ -170,9 +170,11 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     publishes one article many times keeps it.
     """
     parsed = cut_lineage(parse_pages(pages, id_col, url_col, html_col))
-    low = (branch_importance(parsed)
-           .where((F.col("importance") < MIN_IMPORTANCE) & ~F.col("branch").rlike(r">(article|main)[^>]*$"))
-           .groupBy("host").agg(F.collect_set("branch").alias("low")))
+    # Written first, so that its size is known and a small table saves the shuffle of the texts.
+    low = cut_lineage(
+        branch_importance(parsed)
+        .where((F.col("importance") < MIN_IMPORTANCE) & ~F.col("branch").rlike(r">(article|main)[^>]*$"))
+        .groupBy("host").agg(F.collect_set("branch").alias("low")))
     has_main = F.exists("blocks", lambda b: b["inside"])
     kept = F.filter("blocks", lambda b: (b["inside"] | ~has_main)
                     & ~F.coalesce(F.array_contains("low", b["branch"]), F.lit(False)))
