@@ -43,6 +43,8 @@ CANDIDATES_PER_MATCH = 16
 MAX_MATCHES = 4
 #: Ids sent to all tasks to pick out the candidates' texts; beyond it the tables are joined.
 BROADCAST_IDS = 4_000_000
+#: A node belongs to a head's family if they meet in lists for this part of its set.
+FAMILY_PERCENT = 5
 #: Nodes compared at once inside a family, and the shingles of a step.
 BLOCK_NODES = 512
 BLOCK_COLUMNS = 4096
@@ -242,9 +244,13 @@ def family_links(families: DataFrame, sets: DataFrame) -> DataFrame:
                        .applyInArrow(run, "src long, dst long"))
 
 
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+
+
 def _labels(spark: SparkSession, links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node with a link."""
-    nodes = links.select(F.col("src").alias("id")).union(links.select("dst")).distinct()
+    nodes = _ends(links).withColumnRenamed("node", "id")
     found = connected_components(nodes.withColumn("author", F.lit(None).cast("string")), links)
     return cut_lineage(found.select(F.col("id").alias("node"), "component"))
 
@@ -268,37 +274,45 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     # An original shares more of its prefix than its edited copies do, so it heads its lists.
     shares = met.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
-    sets = node_sets(shares.select("node"), docs, summary, id_col, text_col)
     heads = cut_lineage(met.join(shares, "node")
                         .withColumn("head", F.max(F.struct("share", "node", "n")).over(lists))
                         .groupBy("node", F.col("head.node").alias("head"))
                         .agg(F.first("n").alias("n"), F.first("head.n").alias("n_head"),
-                             F.count(F.lit(1)).alias("lists")))
-    near = confirm(heads.where((F.col("node") != F.col("head")) & _sizes_allow("n", "n_head"))
-                   .select(F.greatest("node", "head").alias("src"), F.least("node", "head").alias("dst"))
-                   .distinct(), sets)
+                             F.count(F.lit(1)).alias("lists"))
+                        .where(F.col("lists") * 100 >= F.col("n") * FAMILY_PERCENT))
+    stars = cut_lineage(heads.where((F.col("node") != F.col("head")) & _sizes_allow("n", "n_head"))
+                        .select(F.greatest("node", "head").alias("src"), F.least("node", "head").alias("dst")).distinct())
+    near = confirm(stars, node_sets(_ends(stars), docs, summary, id_col, text_col))
     labels = _labels(spark, near)
 
     families = heads.groupBy("node").agg(F.max(F.struct("lists", "head"))["head"].alias("family"))
-    placed = cut_lineage(families.join(labels, "node", "left")
-                         .withColumn("component", F.coalesce("component", "node")))
+    placed = cut_lineage(shares.select("node").join(families, "node", "left").join(labels, "node", "left")
+                         .select("node", F.coalesce("family", "node").alias("family"),
+                                 F.coalesce("component", "node").alias("component")))
     parted = placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    inner = family_links(placed.join(parted.where("low <> high"), "family").select("node", "family"), sets)
+    dense = cut_lineage(placed.join(parted.where("low <> high"), "family").select("node", "family"))
+    inner = family_links(dense, node_sets(dense.select("node"), docs, summary, id_col, text_col))
 
-    lists_parted = (met.join(placed, "node")
-                    .withColumn("low", F.min("component").over(lists))
-                    .withColumn("high", F.max("component").over(lists))
-                    .where("low <> high").drop("low", "high"))
-    lists_parted = cut_lineage(lists_parted)
+    lists_parted = cut_lineage(met.join(placed, "node")
+                               .withColumn("low", F.min("component").over(lists))
+                               .withColumn("high", F.max("component").over(lists))
+                               .where("low <> high").drop("low", "high"))
     other = lists_parted.select("shingle", *[F.col(c).alias(f"{c}_b") for c in lists_parted.columns if c != "shingle"])
     least = F.least("matches", "matches_b")
-    crossing = (lists_parted.join(other, "shingle")
-                .where((F.col("node") > F.col("node_b")) & (F.col("component") != F.col("component_b"))
-                       & (F.col("family") != F.col("family_b"))
-                       & _sizes_allow("n", "n_b") & (F.greatest("level", "level_b") <= least))
-                .groupBy(F.col("node").alias("src"), F.col("node_b").alias("dst"))
-                .agg(F.count(F.lit(1)).alias("met"), F.first(least).alias("least"))
-                .where("met >= least").select("src", "dst"))
+    # Shingles behind a prefix can only match from its end on, so what is shared before bounds the whole.
+    behind = lambda n, matches: F.ceil(F.col(n) * THRESHOLD_PERCENT / 100) - F.col(matches)
+    crossing = cut_lineage(
+        lists_parted.join(other, "shingle")
+        .where((F.col("node") > F.col("node_b")) & (F.col("component") != F.col("component_b"))
+               & (F.col("family") != F.col("family_b")) & _sizes_allow("n", "n_b"))
+        .groupBy(F.col("node").alias("src"), F.col("node_b").alias("dst"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.greatest("level", "level_b") <= least).alias("met"),
+             F.first(least).alias("least"), F.first(F.col("n").cast("long") + F.col("n_b")).alias("total"),
+             F.first(F.greatest(behind("n", "matches"), behind("n_b", "matches_b"))).alias("behind"))
+        .where((F.col("met") >= F.col("least")) & ((F.col("shared") + F.col("behind")) * (100 + THRESHOLD_PERCENT)
+                                                   >= F.col("total") * THRESHOLD_PERCENT))
+        .select("src", "dst"))
+    sets = node_sets(_ends(crossing), docs, summary, id_col, text_col)
     more = cut_lineage(inner.union(confirm(crossing, sets)))
     if not more.isEmpty():
         labels = _labels(spark, near.union(more))
