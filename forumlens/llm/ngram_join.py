@@ -34,7 +34,7 @@ from forumlens.sources.tables import read_table
 THRESHOLD_PERCENT = 75
 #: Shingles counted together before frequent ones are reported, and the least count reported.
 COUNT_WINDOW = 4_000_000
-MIN_WINDOW_COUNT = 8
+MIN_WINDOW_COUNT = 3
 #: Frequent shingles sent to all tasks (8 bytes each). The rest of the order needs no table,
 #: and any order gives the same links.
 FREQUENT_SHINGLES = 1 << 18

@@ -38,6 +38,8 @@ SAMPLE_SECRETS = 20_000
 MIN_RATIO = 0.7
 SMOOTHING = 0.5
 ALPHABET = 64
+#: Weight, in pairs, of how common a character is whatever comes before it.
+PARENT_WEIGHT = 8.0
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -82,10 +84,12 @@ def _pair_counts(strings: DataFrame, column: str) -> dict[int, int]:
 def log_ratios(random: dict[int, int], ordinary: dict[int, int]) -> list[float]:
     """For each pair of characters, how much likelier the second one is in a random string."""
     def chances(counts: dict[int, int]) -> list[float]:
-        totals = [0] * 128
+        firsts, seconds = [0] * 128, [0] * 128
         for pair, n in counts.items():
-            totals[pair >> 7] += n
-        return [math.log((counts.get(p, 0) + SMOOTHING) / (totals[p >> 7] + SMOOTHING * ALPHABET))
+            firsts[pair >> 7] += n
+            seconds[pair & 127] += n
+        alone = [(n + SMOOTHING) / (sum(seconds) + SMOOTHING * ALPHABET) for n in seconds]
+        return [math.log((counts.get(p, 0) + PARENT_WEIGHT * alone[p & 127]) / (firsts[p >> 7] + PARENT_WEIGHT))
                 for p in range(128 * 128)]
 
     return [round(a - b, 3) for a, b in zip(chances(random), chances(ordinary))]
@@ -112,9 +116,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        .otherwise(F.col("s.found")).alias("value"))
                .where("length(value) >= 16").orderBy(F.xxhash64("value"), "value").limit(SAMPLE_SECRETS))
     sample = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
+    # What the patterns find is no ordinary identifier, nor is a token long enough to be judged.
+    plain = F.regexp_replace(F.col("text"), TOKEN, " ")
+    for pattern in PATTERNS.values():
+        plain = F.regexp_replace(plain, pattern, " ")
     words = (docs.join(F.broadcast(sample), "doc_id")
-             .select(F.explode(F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))).alias("value"))
-             .where("length(value) < 40"))
+             .select(F.explode(F.regexp_extract_all(plain, F.lit(IDENTIFIER), F.lit(0))).alias("value")))
     ratios = F.from_json(F.lit(json.dumps(log_ratios(_pair_counts(secrets, "value"), _pair_counts(words, "value")))),
                          "array<double>")
 
