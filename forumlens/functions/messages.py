@@ -2,9 +2,8 @@
 
 Messages are JSON objects ``{"topic", "author", "content"}``; ``content`` is
 either a string or an array of strings depending on which crawler produced
-the message. Parsing goes through Spark's VARIANT type (``try_parse_json``)
-so both shapes are read in one pass and malformed values are flagged rather
-than failing the job.
+the message. ``content`` is read as a VARIANT, so both shapes are read in one
+pass, and malformed values are flagged rather than failing the job.
 """
 
 from __future__ import annotations
@@ -19,27 +18,33 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-def _variant_field(v: Column, name: str, type_: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", type_)
+_MARKED_POSTS = "array<struct<topic string, author string, content variant, mark bigint>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_post_fields(text: Column) -> dict[str, Column]:
     """Decode JSON post text into topic, author, content and malformed.
 
-    A value that is null, empty, truncated or not a JSON object gives null
-    fields and ``malformed`` true. Array content is joined with one space.
-    Other keys (such as ``joinDate``) are ignored.
+    A value that is null, empty, truncated, followed by anything but white
+    space, or not a JSON object gives null fields and ``malformed`` true.
+    Array content is joined with one space. Of a repeated key the last value
+    counts. Other keys (such as ``joinDate``) are ignored.
     """
-    v = F.try_parse_json(text)
-    is_object = v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
-    content_array = _variant_field(v, "content", "array<string>")
-    content = F.coalesce(F.array_join(content_array, " "),
-                         _variant_field(v, "content", "string"))
+    # The parser stops after the first value. Read as a list that must end with
+    # the text's own hash, a text with more than one value does not pass.
+    mark = F.xxhash64(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"mark":'), mark.cast("string"), F.lit("}]")),
+                         _MARKED_POSTS, _STRICT)
+    is_object = F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & (F.size(parsed) == 2)
+                           & (F.get(parsed, F.lit(1))["mark"] == mark), F.lit(False))
+    post = F.when(is_object, F.get(parsed, F.lit(0)))
+    content = post["content"]
     return {
-        "topic": F.when(is_object, _variant_field(v, "topic", "string")),
-        "author": F.when(is_object, _variant_field(v, "author", "string")),
-        "content": F.when(is_object, content),
-        "malformed": ~F.coalesce(is_object, F.lit(False)),
+        "topic": post["topic"],
+        "author": post["author"],
+        "content": F.coalesce(F.array_join(F.try_variant_get(content, "$", "array<string>"), " "),
+                              F.try_variant_get(content, "$", "string")),
+        "malformed": ~is_object,
     }
 
 

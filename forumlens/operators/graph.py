@@ -315,7 +315,7 @@ def materialized_oriented(edges: DataFrame) -> tuple[DataFrame, int]:
     return cut_lineage_counted(oriented_edges(edges))
 
 
-def _closing_sets(oriented: DataFrame, m: int, keep=None) -> DataFrame:
+def _closing_sets(oriented: DataFrame, m: int) -> DataFrame:
     """``(u, v, common)`` per oriented edge: the out-neighbours shared by both.
 
     Every triangle a < b < c (in rank) is found exactly once, as ``c`` in the
@@ -323,8 +323,7 @@ def _closing_sets(oriented: DataFrame, m: int, keep=None) -> DataFrame:
     by sqrt(2m) thanks to the orientation, so each list is one modest array
     and the intersection runs inside the row; only edges and arrays are
     shuffled, never the wedges themselves. The ``m`` edges are spread over
-    ``m / EDGES_PER_TASK`` tasks (at least one per core). ``keep``
-    optionally samples edges.
+    ``m / EDGES_PER_TASK`` tasks (at least one per core).
 
     In-degrees are not bounded: a hub author is the target of most edges.
     Targets with more than one task's share of edges are few (at most the
@@ -334,8 +333,6 @@ def _closing_sets(oriented: DataFrame, m: int, keep=None) -> DataFrame:
     """
     adj = oriented.groupBy("u").agg(F.collect_list("v").alias("nu"))
     e = oriented.select("u", "v")
-    if keep is not None:
-        e = e.where(keep)
     cores = oriented.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, -(-m // EDGES_PER_TASK))
     share = max(EDGES_PER_TASK, m // tasks)
@@ -396,33 +393,43 @@ def cohesion_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         F.col("triangles"))
 
 
-def approx_triangles(edges: DataFrame, budget: int = 2_000_000, rel_sd: float = 0.025,
+def approx_triangles(edges: DataFrame, closed: int = 4_000, first_sample: int = 20_000,
                      seed: int = 17) -> float:
-    """Estimate the number of triangles by sampling oriented edges.
-
-    Each triangle is closed at exactly one oriented edge, so with edges kept
-    with probability ``p`` (a hash test, repeatable after task retries) and
-    ``t_e`` the triangles closed at edge ``e``, ``X = sum t_e / p`` is unbiased
-    with variance ``(1-p)/p^2 * sum t_e^2`` (estimated from the sample). ``p``
-    starts at ``budget / edges`` and grows until the estimated relative
-    standard deviation is at most ``rel_sd`` (2.5%: within 5% at 95%
-    confidence) or ``p`` reaches 1, an exact count. A graph without triangles
-    therefore always ends with the exact count 0.
+    """Estimate the number of triangles by sampling wedges.
+
+    A wedge is a vertex with two of its out-neighbours in the orientation of
+    ``oriented_edges``; a triangle is a closed wedge at exactly one vertex. Each
+    vertex draws its share of the sample, with replacement, and an edge join
+    tells the closed wedges. Every draw is a yes or no, so a few heavy edges or
+    hubs cannot distort the estimate: with ``closed`` closed wedges found its
+    relative standard deviation is about ``closed ** -0.5`` (1.6%). Samples grow
+    until that many are found; a graph with too few gets its exact count, so
+    one without triangles gives 0.
     """
     o, m = materialized_oriented(edges)
-    if m == 0:
-        return 0.0
-    p = min(1.0, budget / m)
-    scale = 1 << 62
-    while True:
-        keep = None
-        if p < 1.0:
-            keep = F.pmod(F.xxhash64(F.lit(seed), "u", "v"), F.lit(scale)) < F.lit(int(p * scale))
-        t = F.size("common").cast("double")
-        s1, s2 = _closing_sets(o, m, keep).agg(F.sum(t), F.sum(t * t)).first()
-        s1, s2 = s1 or 0.0, s2 or 0.0
-        if p >= 1.0:
-            return float(s1)
-        if s1 > 0 and ((1 - p) * s2) ** 0.5 / s1 <= rel_sd:
-            return s1 / p
-        p = min(1.0, p * 4)
+    lists = cut_lineage(o.groupBy("u").agg(F.collect_list("v").alias("nu"))
+                        .withColumn("d", F.size("nu").cast("double")).where("d > 1")
+                        .withColumn("wedges", F.col("d") * (F.col("d") - 1) / 2))
+    wedges = lists.agg(F.coalesce(F.sum("wedges"), F.lit(0.0))).first()[0]
+    sides = o.select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b"))
+    sample = first_sample
+    while sample < wedges:
+        def below(bound, *key):
+            """A number from 0 to ``bound - 1`` that a retried task draws again."""
+            return F.pmod(F.xxhash64(F.lit(seed), F.lit(sample), "u", *key), bound.cast("long"))
+
+        chance = below(F.lit(1 << 30), F.lit("share")) / float(1 << 30)
+        draws = F.floor(F.col("wedges") * (sample / wedges) + chance).cast("int")
+
+        def side_between(draw):
+            i, j = below(F.col("d"), draw, F.lit("one")), below(F.col("d") - 1, draw, F.lit("other"))
+            x, y = F.get("nu", i), F.get("nu", j + (j >= i).cast("long"))
+            return F.struct(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+
+        drawn = (lists.withColumn("draws", draws).where("draws > 0")
+                 .select(F.inline(F.transform(F.sequence(F.lit(1), "draws"), side_between))))
+        found = drawn.join(sides, ["a", "b"]).count()
+        if found >= closed:
+            return found * wedges / sample
+        sample *= 8
+    return float(_closing_sets(o, m).agg(F.coalesce(F.sum(F.size("common")), F.lit(0))).first()[0])

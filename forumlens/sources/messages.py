@@ -9,6 +9,8 @@ operator is oblivious to where records come from.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
@@ -29,9 +31,16 @@ RECORD_SCHEMA = StructType([
 
 def read_topic(spark: SparkSession, path: str | None = None, *, topic: str | None = None,
                servers: str | None = None, start: str = "earliest",
-               streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+               streaming: bool = False, max_files_per_trigger: int | None = None,
+               since: datetime | None = None) -> DataFrame:
     """Records of a topic, from the ``earliest`` offsets or only those arriving
-    after the start (``latest``)."""
+    after the start (``latest``).
+
+    For a stored topic read as a stream, ``latest`` takes the files written
+    after ``since``, by default the moment of this call. A job that resumes
+    from its checkpoint passes the moment of its first start, or it would miss
+    what arrived while it was down.
+    """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
     if servers is not None:
@@ -53,7 +62,10 @@ def read_topic(spark: SparkSession, path: str | None = None, *, topic: str | Non
             df = reader.parquet(path)
     else:
         df = spark.read.parquet(path)
-    if start == "latest":
+    if start == "latest" and streaming:
+        begun = since or datetime.now(timezone.utc)
+        df = df.where(F.col("_metadata.file_modification_time") > F.lit(begun))
+    elif start == "latest":
         # Everything stored so far was written before the subscription began.
         df = df.where(F.lit(False))
     return df

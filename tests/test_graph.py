@@ -101,11 +101,21 @@ def test_approximate_triangles_close_to_exact(spark):
     _, edges = run(spark, posts)
     exact = graph.cohesion_summary(graph.author_ids(spark.createDataFrame(posts, "topic string, author string")),
                                    edges).first().triangles
-    sampled = graph.approx_triangles(edges, budget=300)
+    sampled = graph.approx_triangles(edges, closed=2_000, first_sample=5_000)
     assert abs(sampled - exact) <= 0.05 * exact
     assert graph.approx_triangles(run(spark, [("t", "a"), ("t", "b")])[1]) == 0.0
 
 
+def test_approximate_triangles_hold_with_one_heavy_edge(spark):
+    # All 12,000 triangles share the edge (1, 2); a bipartite block adds only open wedges.
+    pairs = [(1, 2)] + [(hub, leaf) for hub in (1, 2) for leaf in range(1000, 13_000)]
+    pairs += [(a, b) for a in range(100, 160) for b in range(200, 260)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    found = [graph.approx_triangles(edges, closed=1_500, seed=seed) for seed in range(20)]
+    assert len(set(found)) > 1
+    assert sum(abs(f - 12_000) <= 600 for f in found) >= 19
+
+
 def test_hub_targets_take_the_broadcast_path(spark, monkeypatch):
     # A hub author in every thread plus random others; with tiny task shares
     # many targets count as hubs, so both join paths are exercised.

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from forumlens.plans import messages
-from forumlens.sources.messages import decode_posts, read_topic
+from forumlens.sources.messages import decode_posts, publish, read_topic, record_text
 from forumlens.sources.tables import table_path
 from forumlens.streaming import jobs, windows
 
@@ -68,3 +68,15 @@ def test_watermarked_counts_emit_closed_windows_once(spark, sf001, tmp_path):
     f = full.select(F.col("window_start").alias("ws"), F.col("author").alias("a"), F.col("count").alias("all"))
     joined = got.join(f, (got.window_start == f.ws) & got.author.eqNullSafe(f.a), "left")
     assert joined.where(F.col("all").isNull() | (F.col("count") > F.col("all"))).count() == 0
+
+
+def test_latest_stream_returns_only_later_records(spark, tmp_path):
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    send = lambda text: publish(spark.createDataFrame([(text,)], "value string"), "posts", path=topic)
+    send("before")
+    records = read_topic(spark, topic, start="latest", streaming=True)
+    send("after")
+    query = (record_text(records).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "state"))
+             .trigger(availableNow=True).start(out))
+    query.awaitTermination(60)
+    assert [r.value for r in spark.read.parquet(out).collect()] == ["after"]

@@ -83,6 +83,19 @@ def test_decode_both_content_shapes_and_malformed(spark):
                    (None, "s", False), (None, None, True), (None, None, True)]
 
 
+def test_decode_takes_exactly_one_object(spark):
+    # Made-up messages: trailing text, joined objects, repeated keys.
+    cases = {'{"author":"a"} trailing': True, '{"author":"a"}{"author":"b"}': True,
+             '{"author":"a"},{"author":"b"}': True, '{"author":"a"}] x': True, "{'author':'a'}": True,
+             '["a"]': True, '{"author":"a"': True, "": True,
+             '{"author":"b","author":"a"}': False, ' {"author":"a"}\n': False}
+    df = spark.createDataFrame([(v,) for v in cases], "v string")
+    fields = messages.decode_post_fields(F.col("v"))
+    got = {r.v: (r.author, r.malformed) for r in df.select("v", fields["author"].alias("author"),
+                                                           fields["malformed"].alias("malformed")).collect()}
+    assert got == {v: (None if bad else "a", bad) for v, bad in cases.items()}
+
+
 def _counts(spark, times):
     df = spark.createDataFrame([(t, "ann") for t in times], "ts timestamp, author string")
     return windows.sliding_counts(df, "author")
