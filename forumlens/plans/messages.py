@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions import text
-from forumlens.functions.messages import decode_post_fields
 from forumlens.sources import messages as msg
 from forumlens.sources.tables import table_path
 from forumlens.streaming import windows
@@ -119,7 +118,4 @@ def publish_leaderboard(spark: SparkSession, base: str, now=None, k: int = 10) -
 def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine of records that are not JSON objects: ``(partition,
     offset, ts, value)`` with the raw value as text (null stays null)."""
-    text = msg.value_text("value")
-    malformed = decode_post_fields(text)["malformed"]
-    return (_records(spark, base).where(malformed)
-            .select("partition", "offset", F.col("timestamp").alias("ts"), text.alias("value")))
+    return msg.malformed_records(_records(spark, base))

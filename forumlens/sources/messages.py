@@ -91,6 +91,14 @@ def decode_posts(records: DataFrame) -> DataFrame:
                           *[fields[k].alias(k) for k in ("topic", "author", "content", "malformed")])
 
 
+def malformed_records(records: DataFrame) -> DataFrame:
+    """``(partition, offset, ts, value)`` of the records that are not one JSON
+    object, with the raw value as text (null stays null)."""
+    text = value_text("value")
+    return (records.where(decode_post_fields(text)["malformed"])
+            .select("partition", "offset", F.col("timestamp").alias("ts"), text.alias("value")))
+
+
 def to_records(values: DataFrame, topic: str, partitions: int | None = None,
                timestamp=None, start_offset: int = 0) -> DataFrame:
     """Lay out message values as broker records for a file-backed topic.

@@ -10,6 +10,10 @@ output instead of duplicating it.
 
 ``trigger`` is ``{"processingTime": "60 seconds"}`` for a live job and
 ``{"availableNow": True}`` to drain what is stored and stop.
+
+``topic_path`` names a stored topic. For a Kafka topic it is None, and the
+further arguments go to ``read_topic``: ``servers``, ``topic`` and ``start``
+(``earliest`` or ``latest``).
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.session import checkpoint_dir
-from forumlens.sources.messages import decode_posts, read_topic, to_records
+from forumlens.sources.messages import decode_posts, malformed_records, publish, read_topic, to_records
 from forumlens.streaming import windows
 
 LIVE_TRIGGER = {"processingTime": "60 seconds"}
@@ -55,19 +59,20 @@ def _drain(query) -> None:
 
 # -- leaderboard -------------------------------------------------------------
 
-def leaderboard_stream(spark: SparkSession, topic_path: str, checkpoint: str, board_path: str,
+def leaderboard_stream(spark: SparkSession, topic_path: str | None, checkpoint: str, board_path: str,
                        result_topic_path: str | None = None, now: dt.datetime | None = None,
                        trigger: dict = LIVE_TRIGGER, k: int = windows.BOARD_SIZE,
-                       max_files_per_trigger: int | None = None):
+                       result_servers: str | None = None, result_topic: str = "leaderboard", **source):
     """Top ``k`` authors of the newest closed windows, re-emitted every trigger.
 
     Counts are kept in complete mode (late records always count). Each
     micro-batch ranks the whole count table, overwrites the board table and
-    publishes the board rows, one JSON message each, to the result topic.
+    publishes the board rows, one JSON message each, to the result topic: the
+    stored one at ``result_topic_path``, or ``result_topic`` on the Kafka
+    brokers ``result_servers``, where a replayed batch is sent again.
     ``now`` fixes the clock (for replays); by default the batch clock is used.
     """
-    records = read_topic(spark, topic_path, streaming=True,
-                         max_files_per_trigger=max_files_per_trigger)
+    records = read_topic(spark, topic_path, streaming=True, **source)
     counts = windows.sliding_counts(decode_posts(records), "author")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -77,21 +82,23 @@ def leaderboard_stream(spark: SparkSession, topic_path: str, checkpoint: str, bo
             "overwrite").parquet(board_path)
         if result_topic_path is not None:
             msgs = windows.board_json(board).withColumn("_order", F.col("rank"))
-            recs = to_records(msgs, "leaderboard", partitions=1, start_offset=batch_id * k)
+            recs = to_records(msgs, result_topic, partitions=1, start_offset=batch_id * k)
             recs.write.mode("overwrite").parquet(f"{result_topic_path}/batch={batch_id}")
+        if result_servers is not None:
+            publish(windows.board_json(board).orderBy("rank"), result_topic, servers=result_servers)
         board.unpersist()
 
     return _start(counts, "complete", checkpoint, trigger, on_batch, "leaderboard")
 
 
-def console_top_stream(spark: SparkSession, topic_path: str, checkpoint: str, key: str = "author",
+def console_top_stream(spark: SparkSession, topic_path: str | None, checkpoint: str, key: str = "author",
                        out_path: str | None = None, trigger: dict = LIVE_TRIGGER,
-                       k: int = windows.BOARD_SIZE):
+                       k: int = windows.BOARD_SIZE, **source):
     """Top ``k`` authors (``key='author'``) or space-split words (``key='word'``)
     over sliding windows, stamped with the micro-batch clock and printed in
     full, untruncated, on every trigger. ``out_path`` also keeps each batch's
     result for later inspection."""
-    records = windows.stamp_time(read_topic(spark, topic_path, streaming=True), "processing")
+    records = windows.stamp_time(read_topic(spark, topic_path, streaming=True, **source), "processing")
     posts = decode_posts(records.drop("timestamp").withColumnRenamed("ts", "timestamp"))
     if key == "word":
         posts = windows.explode_words(posts)
@@ -119,17 +126,25 @@ def console_sink(df: DataFrame, checkpoint: str, mode: str = "complete",
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def watermarked_author_counts(spark: SparkSession, topic_path: str, checkpoint: str,
+def watermarked_author_counts(spark: SparkSession, topic_path: str | None, checkpoint: str,
                               out_path: str, watermark: str = "10 minutes",
-                              trigger: dict = LIVE_TRIGGER,
-                              max_files_per_trigger: int | None = None):
+                              trigger: dict = LIVE_TRIGGER, **source):
     """Sliding author counts in append mode: a window is written once, when
     the watermark (latest event time minus ``watermark``) passes its end, and
     its state is dropped. Records later than the watermark are not counted."""
-    records = read_topic(spark, topic_path, streaming=True,
-                         max_files_per_trigger=max_files_per_trigger)
+    records = read_topic(spark, topic_path, streaming=True, **source)
     counts = windows.sliding_counts(decode_posts(records), "author", watermark=watermark)
     flat = windows.flatten_window(counts, "author")
     return (flat.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).option("path", out_path)
             .trigger(**trigger).start())
+
+
+def quarantine_stream(spark: SparkSession, topic_path: str | None, checkpoint: str, out_path: str,
+                      trigger: dict = LIVE_TRIGGER, **source):
+    """Append every record that is not one JSON object, with its raw value, to
+    the table at ``out_path``."""
+    rejected = malformed_records(read_topic(spark, topic_path, streaming=True, **source))
+    return (rejected.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint).option("path", out_path)
+            .trigger(**trigger).start())

@@ -80,3 +80,61 @@ def test_latest_stream_returns_only_later_records(spark, tmp_path):
              .trigger(availableNow=True).start(out))
     query.awaitTermination(60)
     assert [r.value for r in spark.read.parquet(out).collect()] == ["after"]
+
+
+def test_quarantine_keeps_the_raw_values(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    jobs.drain(jobs.quarantine_stream(spark, table_path(sf001, "post_messages"), str(tmp_path / "state"), out,
+                                      trigger=jobs.DRAIN_TRIGGER))
+    kept, expected = spark.read.parquet(out), messages.malformed_messages(spark, sf001)
+    assert expected.count() > 0
+    assert sorted(map(repr, kept.collect())) == sorted(map(repr, expected.collect()))
+
+
+class _Calls:
+    """Stands for Spark's reader or writer and records the options it is given."""
+
+    def __init__(self):
+        self.seen = {}
+
+    readStream = write = property(lambda self: self)
+
+    def select(self, *columns):
+        return self
+
+    def format(self, name):
+        self.seen["format"] = name
+        return self
+
+    def option(self, key, value):
+        self.seen[key] = value
+        return self
+
+    def load(self):
+        return self
+
+    save = load
+
+
+def test_kafka_options_reach_reader_and_writer(spark, sf001, tmp_path, monkeypatch):
+    reader, writer, sent = _Calls(), _Calls(), []
+
+    def kafka_read(_, path, **source):
+        assert path is None
+        read_topic(reader, path, **source)
+        return read_topic(spark, table_path(sf001, "post_messages"), streaming=True)
+
+    def kafka_publish(values, topic, servers):
+        sent.extend(r.value for r in values.collect())
+        publish(writer, topic, servers=servers)
+
+    monkeypatch.setattr(jobs, "read_topic", kafka_read)
+    monkeypatch.setattr(jobs, "publish", kafka_publish)
+    now = messages.newest_timestamp(read_topic(spark, table_path(sf001, "post_messages")))
+    jobs.drain(jobs.leaderboard_stream(
+        spark, None, str(tmp_path / "state"), str(tmp_path / "board"), now=now, trigger=jobs.DRAIN_TRIGGER,
+        servers="broker:9092", topic="posts", start="latest", result_servers="broker:9092", result_topic="board"))
+    assert reader.seen == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "posts",
+                           "startingOffsets": "latest"}
+    assert writer.seen == {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "board"}
+    assert len(sent) == spark.read.parquet(str(tmp_path / "board")).count() > 0
