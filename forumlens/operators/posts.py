@@ -84,6 +84,6 @@ def thread_participation(complete: DataFrame) -> DataFrame:
     per_author = complete.groupBy("topic", "author").agg(F.count(F.lit(1)).alias("n"))
     return (per_author.groupBy("topic")
             .agg(F.sum("n").alias("posts"), F.count(F.lit(1)).alias("authors"))
-            .withColumn("pairs", F.col("authors") * (F.col("authors") - 1) / 2)
+            .withColumn("pairs", F.expr("authors * (authors - 1) div 2"))
             .select("topic", F.col("posts").cast("long"), F.col("authors").cast("long"),
                     F.col("pairs").cast("long")))

@@ -252,7 +252,7 @@ def run_community_analysis(spark: SparkSession, base: str, out: str) -> DataFram
     tri = tri_counts.agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("n")).select(
         F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
         F.try_divide(F.col("total"), F.col("n").cast("double")).alias("average"),
-        (F.coalesce(F.col("total"), F.lit(0)) / 3).cast("long").alias("triangles"))
+        F.expr("coalesce(total, 0) div 3").alias("triangles"))
     return _summary(complete, vertices, edges, components, tri)
 
 

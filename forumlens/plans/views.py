@@ -14,10 +14,9 @@ SELECT CASE WHEN y.year >= 2011 THEN 'younger'
             WHEN y.year < 2011 THEN 'older' END AS cohort,
        COUNT(*) AS authors,
        SUM(t.count) AS triangles
-FROM join_years y
+FROM (SELECT author, MIN(year) AS year FROM join_years WHERE year IS NOT NULL GROUP BY author) y
 JOIN vertices v ON v.author = y.author
 JOIN triangle_counts t ON t.id = v.id
-WHERE y.year IS NOT NULL
 GROUP BY 1
 ORDER BY 1
 """
