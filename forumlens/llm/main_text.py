@@ -142,15 +142,20 @@ def parse_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> D
 def branch_importance(parsed: DataFrame) -> DataFrame:
     """``(host, branch, importance)`` of the merged pages' branches.
 
+    Pages of a host with the same blocks count as one, so that copies of a page make nothing in
+    it look like a template.
+
     A text found on ``n`` of a branch's ``m`` pages has the entropy ``log n / log m``; content
     importance is one less the texts' mean. Presentation importance is the entropy of the
     branch's layouts, told apart by their number of blocks.
     """
-    blocks = parsed.select("page_id", "host", F.explode("blocks").alias("b")).select(
-        "page_id", "host", "b.branch", F.xxhash64("b.text").alias("said"))
+    said = F.transform("blocks", lambda b: F.struct(b["branch"].alias("branch"), F.xxhash64(b["text"]).alias("said")))
+    distinct = (parsed.select("host", F.xxhash64("blocks").alias("page"), said.alias("blocks"))
+                .groupBy("host", "page").agg(F.first("blocks").alias("blocks")))
+    blocks = distinct.select("page", "host", F.inline("blocks"))
     texts = (blocks.groupBy("host", "branch", "said").agg(F.count(F.lit(1)).alias("n"))
              .groupBy("host", "branch").agg(F.sum(F.log("n")).alias("spread"), F.count(F.lit(1)).alias("texts")))
-    layouts = (blocks.groupBy("host", "branch", "page_id").agg(F.count(F.lit(1)).alias("layout"))
+    layouts = (blocks.groupBy("host", "branch", "page").agg(F.count(F.lit(1)).alias("layout"))
                .groupBy("host", "branch", "layout").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("host", "branch").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("even")))
     bits = F.greatest(F.log("pages"), F.lit(1e-9))
@@ -165,18 +170,18 @@ def branch_importance(parsed: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(page_id, url, text, n_chars)``: the kept blocks of each page, one per line.
 
-    A null or empty page has an empty text. Pages without a host form one site. The direct text
-    of an ``article`` or ``main`` element stays whatever its importance, so that a site that
-    publishes one article many times keeps it.
+    A null or empty page has an empty text. Pages without a host form one site. All text in an
+    ``article`` or ``main`` element stays whatever its importance, so that a site that publishes
+    one article many times keeps it.
     """
     parsed = cut_lineage(parse_pages(pages, id_col, url_col, html_col))
     # Written first, so that its size is known and a small table saves the shuffle of the texts.
     low = cut_lineage(
         branch_importance(parsed)
-        .where((F.col("importance") < MIN_IMPORTANCE) & ~F.col("branch").rlike(r">(article|main)[^>]*$"))
+        .where(F.col("importance") < MIN_IMPORTANCE)
         .groupBy("host").agg(F.collect_set("branch").alias("low")))
     has_main = F.exists("blocks", lambda b: b["inside"])
-    kept = F.filter("blocks", lambda b: (b["inside"] | ~has_main)
+    kept = F.filter("blocks", lambda b: b["inside"] | ~has_main
                     & ~F.coalesce(F.array_contains("low", b["branch"]), F.lit(False)))
     return (parsed.join(low, "host", "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))

@@ -22,6 +22,16 @@ def test_repeated_branches_go_from_pages_without_landmarks(spark):
     assert found == {**{i: f"Story {i}\nabout {i * 7}" for i in range(12)}, 20: "", 21: "alone"}
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    inside = lambda i: f'<body><article><div class="entry"><p>Story {i}</p><ul><li>point</ul></div></article></body>'
+    bare = lambda i: f'<body><div class="top">Same words</div><div class="text"><p>Story {i}</div></body>'
+    rows = [(i, f"http://a.example/{i}", inside(0)) for i in range(40)]
+    rows += [(100 + i, f"http://b.example/{i}", bare(i % 12)) for i in range(240)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: "Story 0\npoint" for i in range(40)}, **{100 + i: f"Story {i % 12}" for i in range(240)}}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centre = rng.normal(size=(6, 16))
