@@ -153,7 +153,10 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with every span of ``found`` replaced by ``[kind]``; overlapping spans become one."""
+    """``docs`` with every span of ``found`` replaced by ``[kind]``; overlapping spans become one.
+
+    ``found`` comes from the same ``id_col``, which must name one text each.
+    """
     spans = (found.where(F.size("spans") > 0).dropDuplicates(["doc_id"])
              .select(F.col("doc_id").alias("_scanned"), F.col("spans").alias("_spans")))
     text = F.col(text_col)

@@ -133,18 +133,20 @@ def fit_rates(members: DataFrame, targets: dict[str, float], names: list[str]) -
     return members.withColumn("rate", rate() if slopes else F.lit(1.0))
 
 
-def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS) -> DataFrame:
+def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
+                  id_col: str = "doc_id") -> DataFrame:
     """``(doc_id, tokens, domain, chance, rate, draws)`` for every row of ``docs``.
 
     ``draws`` is the rate rounded up or down by a hash of the id, so that it averages the rate. A
     null or empty text has no tokens and takes the rate of its chances. Rows of ``labels`` with a
-    null label are ignored; without any label all domains are equally likely.
+    null label are ignored; without any label all domains are equally likely. ``labels`` go by
+    ``doc_id``; the result's ``doc_id`` holds ``id_col``.
     """
     names = domains()
     chosen = (labels.dropna(subset=["doc_id", *LABELS]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
               .dropDuplicates(["doc_id"]).select("doc_id", *LABELS))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    members = cut_lineage(domain_posteriors(docs, train_labels(sample)))
+    members = cut_lineage(domain_posteriors(docs, train_labels(sample), id_col))
     best = F.array_max("chances")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) / float(1 << 20)
     return (fit_rates(members, targets, names)
