@@ -64,7 +64,7 @@ def _slice_shingles(raw: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
     at = np.searchsorted(first, bounds)          # first word of each text, and the end
     counts = np.diff(at)
     joined = np.zeros(len(words), np.uint64)     # shingle starting at each word
-    for k in range(size):
+    for k in range(min(size, len(words))):
         factor = np.uint64(pow(_BASE, 2 * k + 3, 1 << 64))
         joined[:len(words) - k] += words[k:] * factor
     joined = mix(joined)

@@ -59,6 +59,12 @@ def test_near_duplicates_equal_brute_force(docs):
     assert found == {i: (len(s), component[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("text", ["one", "two words", "now three words", "here are four words"])
+def test_a_short_text_alone_has_one_shingle(spark, text):
+    rows = spark.createDataFrame([(7, text)], "doc_id long, text string")
+    assert [tuple(r) for r in ngram_join.near_duplicate_components(rows).collect()] == [(7, 1, 7)]
+
+
 def test_secret_spans_equal_plain_patterns_and_random_strings_are_added(spark):
     rng = random.Random(3)
     mixed = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(n))
