@@ -45,7 +45,8 @@ def _hadamard(x: np.ndarray) -> np.ndarray:
 def bucket_codes(vectors: np.ndarray, label: np.ndarray, tables: int = TABLES) -> np.ndarray:
     """Buckets of unit vectors, shaped ``(vectors, tables, 3)``: the own one and two probes.
 
-    A bucket is a 64-bit name made from the label, the table and two signed axes.
+    A bucket is a 64-bit name made from the label, the vectors' width, the table and two signed
+    axes, so that only comparable vectors meet.
     """
     width = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     padded = np.zeros((len(vectors), width))
@@ -53,6 +54,7 @@ def bucket_codes(vectors: np.ndarray, label: np.ndarray, tables: int = TABLES) -
     signs = np.random.default_rng(SEED).choice([-1.0, 1.0], size=(tables, 2, 3, width))
     out = np.zeros((len(vectors), tables, 3), np.uint64)
     rows = np.arange(len(vectors))
+    kind = mix(mix(label.astype(np.int64).view(np.uint64) + np.uint64(0x51ED27)) + np.uint64(vectors.shape[1]))
     for t in range(tables):
         names = []
         for k in range(2):
@@ -67,7 +69,7 @@ def bucket_codes(vectors: np.ndarray, label: np.ndarray, tables: int = TABLES) -
         first, first_next, second, second_next = names
         for p, (a, b) in enumerate(((first, second), (first_next, second), (first, second_next))):
             key = (a * np.uint64(2 * width) + b) * np.uint64(tables) + np.uint64(t)
-            out[:, t, p] = mix(key ^ mix(label.astype(np.int64).view(np.uint64) + np.uint64(0x51ED27)))
+            out[:, t, p] = mix(key ^ kind)
     return out
 
 
@@ -104,13 +106,12 @@ def compare_cell(cell: pa.Table) -> pa.Table:
     """Links found in a cell's buckets: counts per node (``other`` null), and links that span them."""
     bucket, node, copies, block = (cell[c].to_numpy() for c in ("bucket", "node", "copies", "block"))
     split = bool(cell["low"][0].as_py() != cell["high"][0].as_py())
-    order = np.argsort(bucket, kind="stable")
-    edges = np.flatnonzero(np.diff(bucket[order])) + 1
     vectors, codes = cell["vector"].to_pylist(), cell["codes"].to_pylist()
+    width = np.array([len(v) for v in vectors])
+    order = np.lexsort((width, bucket))         # names of two widths' buckets may be equal by chance
+    edges = np.flatnonzero((np.diff(bucket[order]) != 0) | (np.diff(width[order]) != 0)) + 1
     nodes, others, links = [], [], []
     for own in np.split(order, edges):
-        if len({len(vectors[i]) for i in own}) > 1:
-            continue                    # vectors of different widths are not comparable
         v = np.stack([np.frombuffer(vectors[i], np.float64) for i in own])
         near = v @ v.T >= MIN_COSINE
         np.fill_diagonal(near, False)

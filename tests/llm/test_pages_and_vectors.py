@@ -32,6 +32,16 @@ def test_copies_of_a_page_are_no_template(spark):
     assert found == {**{i: "Story 0\npoint" for i in range(40)}, **{100 + i: f"Story {i % 12}" for i in range(240)}}
 
 
+def test_a_vector_of_another_width_leaves_the_links_of_its_group(spark):
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=64)
+    vectors = [(centre + rng.normal(size=64) * 0.01).tolist() for _ in range(20)]
+    rows = [(i, v, 0) for i, v in enumerate([*vectors, vectors[0][:63]])]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {**{i: (19, 0) for i in range(20)}, 20: (0, 20)}
+
+
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     centre = rng.normal(size=(6, 16))
