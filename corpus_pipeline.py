@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before kept, as a table with the columns of
 ``documents``, and its decisions take effect: documents in no certain language go, one
 document of each group of near duplicates stays, credentials are blanked out, toxic documents go
-to meet the target weights, and what is left is packed into windows of tokens.
+however many there are, and what is left is packed into windows of tokens.
 
 Ids may repeat. What a stage finds out about one text never touches another text of the same id.
 """
@@ -26,6 +26,9 @@ from forumlens.sources.tables import read_table
 
 #: A number for each pair of id and text.
 KEY = "row_key"
+#: Part of their present tokens that the toxic domains shall keep. A part, not a share of the
+#: corpus, so that toxic documents have low rates in a mostly clean corpus too.
+TOXIC_PARTS = {"quality=0,toxic=1": 0.01, "quality=1,toxic=1": 0.01}
 #: Removed keys sent to all tasks (8 bytes each); beyond it the tables are joined on the id.
 BROADCAST_IDS = 4_000_000
 
@@ -81,10 +84,15 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose rate for the default targets rounds to at least one."""
+    """All but the toxic documents, those of a toxic domain whose rate rounds to zero.
+
+    Where hardly any document is toxic, the fit also lowers the rates of clean documents that
+    have a small chance of it; these stay.
+    """
     rows = keyed(docs)
-    found = mix_documents(rows, read_table(spark, sf_dir, "labels"), id_col=KEY).where("rate < 0.5")
-    return _without(rows, found.withColumnRenamed("doc_id", KEY))
+    found = mix_documents(rows, read_table(spark, sf_dir, "labels"), TOXIC_PARTS, id_col=KEY, relative=True)
+    toxic = found.where((F.col("rate") < 0.5) & F.col("domain").isin(*TOXIC_PARTS))
+    return _without(rows, toxic.withColumnRenamed("doc_id", KEY))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

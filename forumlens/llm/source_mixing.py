@@ -97,11 +97,11 @@ def domain_posteriors(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_i
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "doc_id long, tokens long, chances array<double>")
 
 
-def fit_rates(members: DataFrame, targets: dict[str, float], names: list[str]) -> DataFrame:
+def fit_rates(members: DataFrame, targets: dict[str, float], names: list[str], relative: bool = False) -> DataFrame:
     """Adds ``rate``, the non-negative weight of each document.
 
-    ``targets`` gives domains their share of all tokens; the others divide what is left as they
-    do now. A table without tokens keeps rates of one.
+    ``targets`` gives domains their share of all tokens, or, if ``relative``, the part of their
+    present share that they keep; the others divide what is left as they do now. A table without tokens keeps rates of one.
     """
     count = len(names)
     sums = lambda rate: [F.coalesce(F.sum(F.get("chances", F.lit(k)) * F.col("tokens") * rate), F.lit(0.0)) for k in range(count)]
@@ -113,6 +113,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], names: list[str]) -
     fixed = np.array([name in targets for name in names])
     goal = np.array([targets.get(name, 0.0) for name in names])
     rest = now[~fixed].sum()
+    if relative:
+        goal *= now
     goal[~fixed] = now[~fixed] * (1 - goal[fixed].sum()) / rest if rest else 0.0
     scale = np.maximum(now, 1e-9)
 
@@ -134,13 +136,13 @@ def fit_rates(members: DataFrame, targets: dict[str, float], names: list[str]) -
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
-                  id_col: str = "doc_id") -> DataFrame:
+                  id_col: str = "doc_id", relative: bool = False) -> DataFrame:
     """``(doc_id, tokens, domain, chance, rate, draws)`` for every row of ``docs``.
 
     ``draws`` is the rate rounded up or down by a hash of the id, so that it averages the rate. A
     null or empty text has no tokens and takes the rate of its chances. Rows of ``labels`` with a
     null label are ignored; without any label all domains are equally likely. ``labels`` go by
-    ``doc_id``; the result's ``doc_id`` holds ``id_col``.
+    ``doc_id``; the result's ``doc_id`` holds ``id_col``. For ``relative`` see ``fit_rates``.
     """
     names = domains()
     chosen = (labels.dropna(subset=["doc_id", *LABELS]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
@@ -149,7 +151,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     members = cut_lineage(domain_posteriors(docs, train_labels(sample), id_col))
     best = F.array_max("chances")
     chance = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1 << 20)) / float(1 << 20)
-    return (fit_rates(members, targets, names)
+    return (fit_rates(members, targets, names, relative)
             .select("doc_id", "tokens",
                     F.get(F.array(*[F.lit(n) for n in names]), F.array_position("chances", best).cast("int") - 1).alias("domain"),
                     best.alias("chance"), "rate", F.floor(F.col("rate") + chance).cast("long").alias("draws")))

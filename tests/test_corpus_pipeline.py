@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -22,6 +24,15 @@ def texts(found) -> list[tuple[int, str]]:
     return sorted((r.doc_id, r.text) for r in found.collect())
 
 
+@pytest.fixture(scope="module")
+def labelled(spark, tmp_path_factory) -> str:
+    """A folder whose ``labels`` call every seventh document toxic."""
+    folder = str(tmp_path_factory.mktemp("labelled"))
+    spark.createDataFrame([(i, 1, int(i % 7 == 0)) for i in range(100, 300)], "doc_id long, quality int, toxic int"
+                          ).write.parquet(f"{folder}/labels.parquet")
+    return folder
+
+
 def test_an_uncertain_text_leaves_the_other_text_of_its_id(spark):
     good = [(i, prose(i)) for i in range(30)]
     found = corpus_pipeline.keep_known_languages(spark, table(spark, [*good, good[4], (3, " ")]), "")
@@ -39,3 +50,15 @@ def test_secrets_go_from_every_text_of_an_id(spark):
     rows = [(1, "password: abcdefghijkl1 end"), (1, "before it secret=mnopqrstuvwx2"), (1, "plain"), (2, "plain")]
     found = corpus_pipeline.blank_out_secrets(spark, table(spark, [*rows, rows[0]]), "")
     assert texts(found) == [(1, "[assign] end"), (1, "[assign] end"), (1, "before it [assign]"), (1, "plain"), (2, "plain")]
+
+
+def test_a_toxic_text_leaves_the_other_text_of_its_id(spark, labelled):
+    rows = [(i, prose(i, i % 7 == 0)) for i in range(100, 400)]
+    found = corpus_pipeline.mix_to_targets(spark, table(spark, [*rows, (350, prose(1)), (351, prose(2, True)), rows[1]]), labelled)
+    assert texts(found) == sorted([*(r for r in rows if r[0] % 7), (350, prose(1)), rows[1]])
+
+
+def test_few_toxic_texts_go_too(spark, labelled):
+    rows = [(i, prose(i, i % 7 == 0)) for i in range(100, 300)] + [(i, prose(i)) for i in range(1000, 9000)]
+    found = corpus_pipeline.mix_to_targets(spark, table(spark, rows), labelled)
+    assert texts(found) == [r for r in rows if r[0] >= 1000 or r[0] % 7]
