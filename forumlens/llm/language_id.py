@@ -13,13 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.session import cut_lineage
 from forumlens.sources.tables import read_table
 
-#: Labelled documents that train the trigram model.
+#: Labelled documents of each language that train the trigram model.
 SAMPLE_DOCUMENTS = 4_000
 BUCKETS = 1 << 15
 SLICE_BYTES = 1 << 20
@@ -83,6 +83,12 @@ def text_posteriors(docs: DataFrame, text_col: str, weights: np.ndarray) -> Data
     return docs.select(*[f.name for f in keep], text_col).mapInArrow(run, schema)
 
 
+def _main_tag(tag: Column) -> Column:
+    """The language of a tag without its region or script: ``en`` for ``en-US``."""
+    found = F.regexp_extract(F.lower(tag), "^[a-z]+", 0)
+    return F.when(found != "", found)
+
+
 def _normal(logs: Column) -> Column:
     """Chances in proportion to the exponentials."""
     return F.transform(logs, lambda a: 1.0 / F.aggregate(logs, F.lit(0.0), lambda s, b: s + F.exp(b - a)))
@@ -113,9 +119,9 @@ def identify_languages(docs: DataFrame, languages: list[str], weights: np.ndarra
     if not count:
         return docs.select(F.col(id_col), none.alias("language"), F.lit(0.0).alias("confidence"),
                            none.alias("text_language"), F.lit(False).alias("accepted"))
-    declared = F.lower(F.col(declared_col)) if declared_col else none
+    declared = F.col(declared_col) if declared_col else none
     rows = text_posteriors(docs.select(
-        F.col(id_col).alias("id"), filled(F.regexp_extract(declared, "^[a-z]+", 0)).alias("declared"),
+        F.col(id_col).alias("id"), _main_tag(declared).alias("declared"),
         filled(host).alias("host"), filled(suffix).alias("suffix"),
         F.coalesce(F.length(F.trim(F.col(text_col))) > 0, F.lit(False)).alias("has_text"),
         F.col(text_col).alias("text")), "text", weights)
@@ -148,10 +154,21 @@ def identify_languages(docs: DataFrame, languages: list[str], weights: np.ndarra
 
 
 def labelled_sample(docs: DataFrame, most: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """``(language, text)`` of at most ``most`` documents that state a language, chosen by a hash of their ids."""
-    stated = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    ids = stated.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).distinct()
-    return stated.join(F.broadcast(ids), "doc_id").select(F.lower("lang").alias("language"), "text")
+    """``(language, text)`` of at most ``most`` documents of every language that some document states.
+
+    Documents are chosen by a hash of their ids. A language's share of the corpus does not matter,
+    so that a rare one is known to the model too.
+    """
+    draw = F.xxhash64("doc_id")
+    stated = (docs.select("doc_id", _main_tag(F.col("lang")).alias("language"), "text")
+              .where("language IS NOT NULL AND text IS NOT NULL").withColumn("draw", draw))
+    sizes = cut_lineage(stated.groupBy("language").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least")))
+    # Thinned to little more than the sample first, so that no task sees all rows of a language.
+    chance = F.pmod("draw", F.lit(1 << 30)) / float(1 << 30)
+    few = (stated.join(F.broadcast(sizes), "language")
+           .where((chance * F.col("n") < 1.2 * most) | (F.col("draw") == F.col("least"))))
+    order = Window.partitionBy("language").orderBy("draw", "doc_id")
+    return few.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("language", "text")
 
 
 def document_languages(spark: SparkSession, base: str) -> DataFrame:

@@ -167,6 +167,13 @@ def test_languages_and_mixing_on_held_out_texts(spark):
     assert all((mixed[r[0]] < 0.5) == (r[0] % 7 == 0) for r in rows[150:])
 
 
+def test_rare_languages_and_regional_tags_are_learned(spark):
+    rows = [(i, "the house and the garden with a tree", ("en", "en-US", "EN_gb")[i % 3], "a", "x") for i in range(600)]
+    rows += [(1000 + i, "talo ja puutarha sekä vanha puu", "fi", "a", "x") for i in range(2)]
+    sample = language_id.labelled_sample(spark.createDataFrame(rows, SCHEMA), most=20)
+    assert {r.language: r["count"] for r in sample.groupBy("language").count().collect()} == {"en": 20, "fi": 2}
+
+
 @pytest.mark.parametrize("operator", [
     ngram_join.near_duplicate_components, sharding.shard_documents, fingerprints.fingerprint_documents,
     secret_scan.find_secrets, lambda d: source_mixing.mix_documents(d, d.selectExpr("doc_id", "1 AS quality", "0 AS toxic")),
