@@ -11,8 +11,8 @@ classic data-driven lemmatisers.
 Prediction: a token (lower-cased) found in the lexicon takes its lemma;
 otherwise the longest ending of the token that has a rule supported by at
 least ``min_support`` lexicon pairs decides; with no such ending the token is
-left as it is. The rules are a bounded table (at most ``max_suffix`` rows
-per lexicon pair), shipped with the plan as map literals.
+left as it is. Distinct words are joined to the lexicon and to the rules, so
+both may have any size.
 """
 
 from __future__ import annotations
@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import ws_tokens
-from forumlens.operators.linguistic import bounded_map
+from forumlens.operators.linguistic import _regroup_tokens
+from forumlens.session import cut_lineage
 
 MAX_SUFFIX = 5
 MIN_SUPPORT = 2
-MAX_RULES = 20_000
 
 
 def _common_prefix_length(a: Column, b: Column) -> Column:
@@ -60,23 +60,21 @@ def model_lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content"
                     max_suffix: int = MAX_SUFFIX, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Replace each whitespace token of ``text_col`` by its predicted lemma."""
     rules = learn_rules(lexicon, max_suffix, min_support)
-    known = lexicon.select(F.lower("form").alias("k"), F.lower("lemma").alias("v"))
-    lex_map = bounded_map(known, "k", "v")
-    strip_map = bounded_map(rules, "ending", "strip", MAX_RULES)
-    add_map = bounded_map(rules, "ending", "add", MAX_RULES)
-    if lex_map is None or strip_map is None:
-        raise ValueError("lexicon too large for the in-row lemma model")
-
-    def predict(t: Column) -> Column:
-        w = F.lower(t)
-        # The longest ending (shorter than the word) that has a rule wins.
-        ending = F.coalesce(*[F.when((F.length(w) > k) & F.map_contains_key(strip_map, F.substring(w, -k, k)),
-                                     F.substring(w, -k, k)) for k in range(max_suffix, 0, -1)])
-        strip = F.try_element_at(strip_map, ending)
-        applied = F.when(ending.isNotNull(),
-                         F.concat(F.substring(w, F.lit(1), F.length(w) - F.length(strip)),
-                                  F.try_element_at(add_map, ending)))
-        return F.coalesce(F.try_element_at(lex_map, w), applied, t)
-
-    lemmas = F.transform(ws_tokens(F.col(text_col)), predict)
-    return df.withColumn(text_col, F.array_join(lemmas, " "))
+    known = (lexicon.select(F.lower("form").alias("word"), F.lower("lemma").alias("known"))
+             .groupBy("word").agg(F.min("known").alias("known")))
+    # Written once, so that both uses of the row numbers see the same ones.
+    rows = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
+    tokens = rows.select("_row", F.posexplode(ws_tokens(F.col(text_col))).alias("pos", "token"))
+    words = tokens.select(F.lower("token").alias("word")).distinct()
+    # The longest ending (shorter than the word) that has a rule wins.
+    ruled = (words.where(F.length("word") > 1)
+             .select("word", F.explode(F.sequence(F.lit(1), F.least(F.length("word") - 1, F.lit(max_suffix)))).alias("k"))
+             .withColumn("ending", F.expr("substring(word, -k, k)")).join(rules, "ending")
+             .groupBy("word").agg(F.max_by(F.struct("strip", "add"), "k").alias("rule"))
+             .select("word", F.concat(F.expr("substring(word, 1, length(word) - length(rule.strip))"),
+                                      F.col("rule.add")).alias("applied")))
+    lemmas = (words.join(known, "word", "left").join(ruled, "word", "left")
+              .select("word", F.coalesce("known", "applied").alias("lemma")).where("lemma IS NOT NULL"))
+    found = (tokens.join(lemmas, F.lower("token") == F.col("word"), "left")
+             .select("_row", "pos", F.coalesce("lemma", "token").alias("token")))
+    return _regroup_tokens(rows, "_row", text_col, found).select(*df.columns)

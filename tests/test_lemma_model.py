@@ -18,6 +18,12 @@ def test_known_forms_and_rules(spark):
     assert got == {1: "go walk past 3 boxe ok", 2: None}
 
 
+def test_a_large_lexicon_is_looked_up_too(spark):
+    lex = spark.range(6000).selectExpr("concat('w', id, 'ing') AS form", "concat('w', id) AS lemma")
+    df = spark.createDataFrame([("W5999ing  going Up",), (None,), ("",)], "content string")
+    assert {r.content for r in model_lemmatize(df, lex).collect()} == {"w5999 go Up", None, ""}
+
+
 def test_held_out_accuracy_beats_identity(spark, sf001):
     lex = scan_lemma_lexicon(spark, sf001).select(F.lower("form").alias("form"), F.lower("lemma").alias("lemma"))
     fold = F.pmod(F.xxhash64("form"), F.lit(4))
