@@ -104,6 +104,23 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
         None, pa.py_buffer(offsets.tobytes()), pa.py_buffer(np.ascontiguousarray(values).tobytes())])
 
 
+def _planes(ids: np.ndarray) -> np.ndarray:
+    """Ids with their first bytes together, then their second: equal bytes side by side compress well."""
+    return ids.view(np.uint8).reshape(-1, 8)
+
+
+def _merged(start: np.ndarray, length: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, start, length)`` of spans in texts that lie end to end; spans that touch become one."""
+    order = np.argsort(start, kind="stable")
+    start = start[order]
+    end = np.maximum.accumulate(start + length[order])
+    text = np.searchsorted(bounds, start, "right") - 1
+    first = np.ones(len(start), bool)
+    first[1:] = (start[1:] > end[:-1]) | (text[1:] != text[:-1])
+    head, last = np.flatnonzero(first), np.flatnonzero(np.append(first, True)[1:])
+    return text[head], start[head] - bounds[text[head]], end[last] - start[head]
+
+
 def _by_text(ids: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The distinct ids, and the lower half of the names of each as binary."""
     order = np.argsort(ids, kind="stable")
@@ -146,13 +163,16 @@ def shared_names(docs: DataFrame, buckets: int, size: int) -> DataFrame:
             none = pa.nulls(buckets, pa.binary())
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(buckets, dtype=np.int32)), pa.nulls(buckets, pa.int64()), none,
-                _packed(name[alone], at), _packed(ids[text[alone]], at), _packed(known, cut(known))], fields)
+                _packed(name[alone].astype(np.uint32), at),
+                pa.array([_planes(ids[text[alone[a:b]]]).T.tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()),
+                _packed(known.astype(np.uint32), cut(known))], fields)
 
     def answer(group: pa.Table) -> pa.Table:
         settled = group.filter(group["doc_id"].is_valid()).select(["doc_id", "names"])
         rows = group.filter(group["doc_id"].is_null())
-        joined = lambda column, kind: np.frombuffer(b"".join(rows[column].to_pylist()), kind)
-        name, ids, known = joined("asked", np.uint64), joined("ids", np.int64), joined("known", np.uint64)
+        name, known = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint32) for c in ("asked", "known"))
+        ids = np.frombuffer(b"".join([np.frombuffer(x, np.uint8).reshape(8, -1).T.tobytes()
+                                      for x in rows["ids"].to_pylist()]), np.int64)
         order = np.argsort(name, kind="stable")
         name, ids = name[order], ids[order]
         again = np.zeros(len(name), bool)
@@ -231,12 +251,9 @@ def covered_spans(docs: DataFrame, names: DataFrame, buckets: int, size: int) ->
     spans = "doc_id long, digest int, start long, length long"
     fields = ["bucket", "doc_id", "digest", "start", "length", "piece"]
 
-    def settled(pieces: pa.Array, ids: np.ndarray, digest: np.ndarray, place: np.ndarray) -> tuple[list, np.ndarray]:
-        row, start, length, asks = settle(pieces, ids, size)
-        return [pa.array(ids[row]), pa.array(digest[row]), pa.array(place[row] + start), pa.array(length)], asks
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(3).is_valid())
             raw, bounds = raw_bytes(batch.column(2))
             start, count, name = stretches(raw, bounds, size)
             text = np.searchsorted(bounds, start, "right") - 1
@@ -251,9 +268,12 @@ def covered_spans(docs: DataFrame, names: DataFrame, buckets: int, size: int) ->
             start, text, data = start[some], text[some], raw.tobytes()
             pieces = pa.array([data[a:b] for a, b in zip(start.tolist(), (start + count[some] + size - 1).tolist())], pa.binary())
             ids, digest, place = batch.column(0).to_numpy()[text], batch.column(1).to_numpy()[text], start - bounds[text]
-            found, asks = settled(pieces, ids, digest, place)
+            piece, offset, length, asks = settle(pieces, ids, size)
+            own, offset, length = _merged(start[piece] + offset, length, bounds)
+            own_id = batch.column(0).to_numpy()[own]
             yield pa.RecordBatch.from_arrays([
-                pa.array((found[0].to_numpy() % buckets).astype(np.int32)), *found, pa.nulls(len(found[0]), pa.binary())], fields)
+                pa.array((own_id % buckets).astype(np.int32)), pa.array(own_id), pa.array(batch.column(1).to_numpy()[own]),
+                pa.array(offset), pa.array(length), pa.nulls(len(own), pa.binary())], fields)
             asks = np.flatnonzero(asks)
             yield pa.RecordBatch.from_arrays([
                 pa.array((name[some][asks] % np.uint64(buckets)).astype(np.int32)), pa.array(ids[asks]), pa.array(digest[asks]),
@@ -264,10 +284,12 @@ def covered_spans(docs: DataFrame, names: DataFrame, buckets: int, size: int) ->
         rows = group.filter(group["piece"].is_valid()).combine_chunks()
         if not len(rows):
             return done
-        found, _ = settled(rows["piece"].combine_chunks(), *[rows[c].to_numpy() for c in ("doc_id", "digest", "start")])
-        return pa.concat_tables([done, pa.table(found, names=fields[1:5])])
+        ids, digest, place = (rows[c].to_numpy() for c in ("doc_id", "digest", "start"))
+        piece, offset, length, _ = settle(rows["piece"].combine_chunks(), ids, size)
+        return pa.concat_tables([done, pa.table([ids[piece], digest[piece], place[piece] + offset, length], names=fields[1:5])])
 
-    return (docs.join(names.groupBy("doc_id").agg(F.collect_list("names").alias("names")), "doc_id")
+    # A left join, as the last step has, so that the texts are shuffled once for both.
+    return (docs.join(names.groupBy("doc_id").agg(F.collect_list("names").alias("names")), "doc_id", "left")
             .select("doc_id", F.hash("text").alias("digest"), "text", "names")
             .mapInArrow(cut, "bucket int, " + spans + ", piece binary")
             .groupBy("bucket").applyInArrow(compare, spans))
@@ -286,8 +308,8 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)
-    named = docs.where("doc_id IS NOT NULL")
-    spans = covered_spans(docs, shared_names(named, buckets, min_bytes), buckets, min_bytes)
+    names = shared_names(docs.where("doc_id IS NOT NULL"), buckets, min_bytes)
+    spans = covered_spans(docs, names, buckets, min_bytes)
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start", "length")).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
