@@ -33,8 +33,9 @@ GRAM_BYTES = 18
 #: Windows hashed at once, and the longest stretch that travels as one piece.
 SLICE_WINDOWS = 1 << 20
 PIECE_WINDOWS = 1 << 10
-#: Text whose stretches are sorted in one group.
-BUCKET_BYTES = 32 << 20
+#: Text whose stretches are sorted in one group, and text that a task settles at once.
+BUCKET_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -47,6 +48,16 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, bounds - bounds[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows in order, so many at a time that their texts stay below ``BATCH_BYTES``, one at least."""
+    for batch in batches:
+        bounds, start = raw_bytes(batch.column(column))[1], 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(bounds, bounds[start] + BATCH_BYTES, "right")) - 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of the ranges ``low`` to ``high``, and which range each is from."""
     sizes = np.maximum(high - low, 0)
@@ -252,7 +263,7 @@ def covered_spans(docs: DataFrame, names: DataFrame, buckets: int, size: int) ->
     fields = ["bucket", "doc_id", "digest", "start", "length", "piece"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 2):
             batch = batch.filter(batch.column(3).is_valid())
             raw, bounds = raw_bytes(batch.column(2))
             start, count, name = stretches(raw, bounds, size)
