@@ -5,12 +5,13 @@ strings are the groups that a suffix array ordered through 50 bytes would hold,
 sorted that far and no further, by most-significant-digit passes: eight bytes are one digit, and a
 suffix leaves as soon as no other shares all its digits so far.
 
-Sorting every suffix of a corpus in one place would move it fifty times over. Three things keep
+Sorting every suffix of a corpus in one place would move it fifty times over. Some things keep
 the work small:
 
 * Windows of 50 bytes go by the least hash of the 18-byte strings in them. Neighbours mostly have
   the same one, so a stretch of text travels as one piece, and equal windows always meet.
-* A first pass over these hashes alone drops stretches that no other text can share.
+* Copies of an earlier text go whole, and a first pass over the hashes alone drops stretches that
+  no other text can share.
 * Only the smallest id of a group counts. Each task settles what it can among its own texts and
   passes on one piece of each, so a passage that most documents hold never fills one task.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.shingles import mix
+from forumlens.session import cut_lineage
 from forumlens.sources.tables import read_table
 
 MIN_BYTES = 50
@@ -140,11 +142,19 @@ def _by_text(ids: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     return ids[first], _packed(names.astype(np.uint32), np.append(first, len(ids)))
 
 
+def later_copies(docs: DataFrame) -> DataFrame:
+    """``(doc_id, digest, start, length)``: the whole text of each document that equals an earlier one."""
+    whole = docs.select("doc_id", F.hash("text").alias("digest"), F.octet_length("text").cast("long").alias("length"),
+                        F.md5("text").alias("whole"))
+    firsts = whole.groupBy("whole").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return cut_lineage(whole.join(firsts, "whole").where("doc_id > first")
+                       .select("doc_id", "digest", F.lit(0).cast("long").alias("start"), "length"))
+
+
 def shared_names(docs: DataFrame, buckets: int, size: int) -> DataFrame:
-    """``(doc_id, names)``: names of a document's stretches that another text may share.
+    """``(doc_id, name)``: names of a document's stretches that another text may share.
 
-    A document has several rows. What several texts of a task share is settled there. Of each
-    remaining name one task asks once.
+    What several texts of a task share is settled there. Of each remaining name one task asks once.
     """
     asking = "bucket int, doc_id long, names binary, asked binary, ids binary, known binary"
     fields = ["bucket", "doc_id", "names", "asked", "ids", "known"]
@@ -179,7 +189,8 @@ def shared_names(docs: DataFrame, buckets: int, size: int) -> DataFrame:
                 _packed(known.astype(np.uint32), cut(known))], fields)
 
     def answer(group: pa.Table) -> pa.Table:
-        settled = group.filter(group["doc_id"].is_valid()).select(["doc_id", "names"])
+        settled = group.filter(group["doc_id"].is_valid())
+        packed, bounds = raw_bytes(settled["names"].combine_chunks())
         rows = group.filter(group["doc_id"].is_null())
         name, known = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint32) for c in ("asked", "known"))
         ids = np.frombuffer(b"".join([np.frombuffer(x, np.uint8).reshape(8, -1).T.tobytes()
@@ -190,11 +201,12 @@ def shared_names(docs: DataFrame, buckets: int, size: int) -> DataFrame:
         again[1:] = name[1:] == name[:-1]
         again[:-1] |= again[1:]
         again |= np.isin(name, known)
-        own, names = _by_text(ids[again], name[again])
-        return pa.concat_tables([settled, pa.table({"doc_id": own, "names": names})])
+        return pa.table({
+            "doc_id": np.concatenate((np.repeat(settled["doc_id"].to_numpy(), np.diff(bounds) // 4), ids[again])),
+            "name": np.concatenate((np.frombuffer(packed.tobytes(), np.int32), name[again].view(np.int32)))})
 
     return (docs.select("doc_id", "text").mapInArrow(ask, asking).groupBy("bucket")
-            .applyInArrow(answer, "doc_id long, names binary"))
+            .applyInArrow(answer, "doc_id long, name int"))
 
 
 def equal_windows(raw: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -269,10 +281,8 @@ def covered_spans(docs: DataFrame, names: DataFrame, buckets: int, size: int) ->
             start, count, name = stretches(raw, bounds, size)
             text = np.searchsorted(bounds, start, "right") - 1
             lists = batch.column(3)
-            held = lists.flatten()
-            sizes = np.diff(raw_bytes(held)[1]) // 4
-            of_text = np.repeat(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), sizes)
-            wanted = of_text.astype(np.uint64) << np.uint64(32) | np.frombuffer(raw_bytes(held)[0].tobytes(), np.uint32)
+            of_text = np.repeat(np.arange(len(lists), dtype=np.uint64), lists.value_lengths().to_numpy())
+            wanted = of_text << np.uint64(32) | lists.flatten().to_numpy().view(np.uint32)
             some = np.flatnonzero(np.isin(text.astype(np.uint64) << np.uint64(32) | (name & np.uint64(0xFFFFFFFF)), wanted))
             if not len(some):
                 continue
@@ -299,8 +309,7 @@ def covered_spans(docs: DataFrame, names: DataFrame, buckets: int, size: int) ->
         piece, offset, length, _ = settle(rows["piece"].combine_chunks(), ids, size)
         return pa.concat_tables([done, pa.table([ids[piece], digest[piece], place[piece] + offset, length], names=fields[1:5])])
 
-    # A left join, as the last step has, so that the texts are shuffled once for both.
-    return (docs.join(names.groupBy("doc_id").agg(F.collect_list("names").alias("names")), "doc_id", "left")
+    return (docs.join(names.groupBy("doc_id").agg(F.collect_list("name").alias("names")), "doc_id", "left")
             .select("doc_id", F.hash("text").alias("digest"), "text", "names")
             .mapInArrow(cut, "bucket int, " + spans + ", piece binary")
             .groupBy("bucket").applyInArrow(compare, spans))
@@ -319,8 +328,13 @@ def remove_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, total // BUCKET_BYTES)
-    names = shared_names(docs.where("doc_id IS NOT NULL"), buckets, min_bytes)
-    spans = covered_spans(docs, names, buckets, min_bytes)
+    copies = later_copies(docs)
+    copied = copies.groupBy("doc_id").agg(F.collect_list("digest").alias("copied"))
+    # All joins are left joins of the same rows, so the texts are shuffled once for all of them.
+    others = docs.join(copied, "doc_id", "left").where(
+        F.col("doc_id").isNotNull() & ~F.coalesce(F.array_contains("copied", F.hash("text")), F.lit(False)))
+    spans = (covered_spans(docs, shared_names(others, buckets, min_bytes), buckets, min_bytes)
+             .union(copies.where(F.col("length") >= min_bytes)))
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.struct("digest", "start", "length")).alias("spans"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
