@@ -10,32 +10,35 @@ Scale notes
 * Ids are assigned without a global single-partition window: authors are
   range-partitioned, numbered inside each partition, and shifted by the
   running total of the partition sizes (a table with one row per partition).
-* A topic with ``m`` authors implies ``m(m-1)/2`` edges. Popular threads are
-  split: the left side of the topic self-join is bucketed by author and the
-  right side replicated per bucket, so no single task receives more than
-  ``chunk x m`` pairs.
+* Edges come from a blocked product. Authors fall into blocks, and the task of two blocks
+  holds all their thread participations, so it returns each pair of theirs once and pairs are
+  never compared with other pairs. A popular thread is spread over all tasks.
 * Connected components use the alternating large-star / small-star rounds of
   Kiveris et al. (SoCC 2014), which converge in O(log^2 n) rounds, on
   per-topic star edges (linear in thread participation); each half-round is
   written under the checkpoint folder to cut lineage.
-* Triangles are counted on edges oriented by (degree, id) (Suri and
-  Vassilvitskii, WWW 2011), which bounds every vertex's out-degree by
-  sqrt(2m); each edge intersects its two out-lists, and the few targets with
-  more than a task's share of edges get their lists broadcast.
+* Triangles are counted by colours (Suri and Vassilvitskii, WWW 2011; Park and others, CIKM 2014):
+  a task has the edges among three colours of vertices, so an edge goes only to the tasks that
+  need it, and no vertex has all its edges in one task.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from forumlens.operators.graph_blocks import meeting_pairs, triangle_corners
 from forumlens.operators.posts import distinct_authors, topic_members
 from forumlens.session import cut_lineage, cut_lineage_counted
 
-# A topic with more authors than this is split over several join tasks.
-DEFAULT_TOPIC_CHUNK = 2000
-# Pairs generated per task by the topic self-join.
-PAIRS_PER_TASK = 5_000_000
+# Thread participations in one block of authors, and edges in one task of the triangle count.
+BLOCK_MEMBERS = 500_000
+TASK_EDGES = 4_000_000
 MAX_COMPONENT_ROUNDS = 200
 
 
@@ -77,42 +80,32 @@ def author_ids(complete: DataFrame) -> DataFrame:
 # Edges
 
 
-def salted_self_join(members: DataFrame, key: str, node: str,
-                     chunk: int = DEFAULT_TOPIC_CHUNK) -> DataFrame:
-    """All pairs ``(src, dst)`` with ``src > dst`` of nodes sharing a ``key``.
-
-    Groups larger than ``chunk`` are split into ``ceil(m / chunk)`` buckets on
-    the left side (by a hash of the node) while the right side is replicated
-    once per bucket, so each join task handles at most ``chunk x m`` pairs.
-    Both sides are hash-partitioned on ``(key, bucket)`` into as many tasks as
-    the pair count needs (``PAIRS_PER_TASK`` each): the output is far larger
-    than the input, so input-size-based coalescing would starve the join.
-    """
-    sizes = members.groupBy(key).agg(F.count(F.lit(1)).alias("_m"))
-    pairs = sizes.agg(F.sum(F.col("_m") * (F.col("_m") - 1) / 2)).first()[0] or 0
-    cores = members.sparkSession.sparkContext.defaultParallelism
-    parts = max(cores, int(-(-pairs // PAIRS_PER_TASK)))
-    sized = members.join(sizes, key).withColumn(
-        "_b", F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(chunk))).cast("int"))
-    left = sized.select(key, F.col(node).alias("src"),
-                        F.pmod(F.xxhash64(node), F.col("_b")).cast("int").alias("_salt"))
-    right = sized.select(key, F.col(node).alias("dst"),
-                         F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"))
-    left = left.repartition(parts, key, "_salt")
-    right = right.repartition(parts, key, "_salt")
-    return (left.join(right, [key, "_salt"])
-            .where(F.col("src") > F.col("dst"))
-            .select("src", "dst"))
-
-
-def canonical_edges(members_with_ids: DataFrame, chunk: int = DEFAULT_TOPIC_CHUNK) -> DataFrame:
+def canonical_edges(members_with_ids: DataFrame, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """Undirected edges ``(src, dst)``, larger id first, once each, no self-loops.
 
-    ``members_with_ids`` holds distinct ``(topic, id)`` rows. Partial
-    aggregation removes most repeats (pairs meeting in many topics) before
-    the de-duplicating shuffle.
+    ``members_with_ids`` holds distinct ``(topic, id)`` rows. Each goes to one task per block of
+    authors; there are as many blocks as keep a block near ``block_members`` rows and every core busy.
     """
-    return salted_self_join(members_with_ids, "topic", "id", chunk).distinct()
+    cores = members_with_ids.sparkSession.sparkContext.defaultParallelism
+    members, rows = cut_lineage_counted(members_with_ids.select(F.md5("topic").alias("topic"), "id"))
+    blocks = max(-(-rows // block_members), round((2 * cores) ** 0.5))
+    own, other = F.pmod("id", F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    spread = (members.select("topic", "id", own.alias("own"), other.alias("other"))
+              .select("topic", "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def pairs(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(list(tables))
+        ids = table["id"].to_numpy()
+        topics = table["topic"].combine_chunks().dictionary_encode().indices.to_numpy()
+        low = ids % blocks == table["low"][0].as_py()
+        high = ids % blocks == table["high"][0].as_py()
+        for a, b in meeting_pairs(ids[low], topics[low], ids[high], topics[high]):
+            if low.all():                   # a block with itself has each pair in both directions
+                a, b = a[a > b], b[a > b]
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["src", "dst"])
+
+    return (spread.repartition(blocks * (blocks + 1) // 2, "low", "high").groupBy("low", "high")
+            .applyInArrow(pairs, "src long, dst long"))
 
 
 def member_ids(complete: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -120,8 +113,7 @@ def member_ids(complete: DataFrame, vertices: DataFrame) -> DataFrame:
     return topic_members(complete).join(vertices, "author").select("topic", "id")
 
 
-def coposting_graph(complete: DataFrame, chunk: int = DEFAULT_TOPIC_CHUNK
-                    ) -> tuple[DataFrame, DataFrame]:
+def coposting_graph(complete: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(vertices, edges)``: the author graph of complete posts.
 
     Authors without edges remain vertices. The edge table is checkpointed
@@ -129,8 +121,8 @@ def coposting_graph(complete: DataFrame, chunk: int = DEFAULT_TOPIC_CHUNK
     """
     vertices = author_ids(complete)
     # The edge table feeds several analyses; it is materialised once so each
-    # of them reads it instead of recomputing the topic self-join.
-    edges = cut_lineage(canonical_edges(member_ids(complete, vertices), chunk))
+    # of them reads it instead of recomputing the product.
+    edges = cut_lineage(canonical_edges(member_ids(complete, vertices)))
     return vertices, edges
 
 
@@ -304,82 +296,40 @@ def oriented_edges(edges: DataFrame) -> DataFrame:
         F.when(forward, F.col("dv")).otherwise(F.col("du")).alias("dv"))
 
 
-# Oriented edges handled per intersection task; the work of an edge is the
-# length of its two out-neighbour lists, not its bytes, so the planner's
-# size-based partitioning would put far too much of it in one task.
-EDGES_PER_TASK = 20_000
-
-
-def materialized_oriented(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Oriented edges written once under the checkpoint folder, with their count."""
-    return cut_lineage_counted(oriented_edges(edges))
-
+def triangle_corners_by_colour(edges: DataFrame) -> DataFrame:
+    """``(id, count)``: triangles through each vertex that has any.
 
-def _closing_sets(oriented: DataFrame, m: int) -> DataFrame:
-    """``(u, v, common)`` per oriented edge: the out-neighbours shared by both.
-
-    Every triangle a < b < c (in rank) is found exactly once, as ``c`` in the
-    common set of its lowest edge ``(a, b)``. Out-neighbour lists are bounded
-    by sqrt(2m) thanks to the orientation, so each list is one modest array
-    and the intersection runs inside the row; only edges and arrays are
-    shuffled, never the wedges themselves. The ``m`` edges are spread over
-    ``m / EDGES_PER_TASK`` tasks (at least one per core).
-
-    In-degrees are not bounded: a hub author is the target of most edges.
-    Targets with more than one task's share of edges are few (at most the
-    task count), so their out-lists (each at most sqrt(2m) long) are
-    broadcast and their edges never meet in one task; the other targets
-    join by shuffle.
+    Vertices have one of ``k`` colours. A task per choice of three colours (repeats allowed) gets
+    the edges between them, so an edge goes to ``k`` tasks and a task holds about ``6 / k**2`` of all.
     """
-    adj = oriented.groupBy("u").agg(F.collect_list("v").alias("nu"))
-    e = oriented.select("u", "v")
-    cores = oriented.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, -(-m // EDGES_PER_TASK))
-    share = max(EDGES_PER_TASK, m // tasks)
-    # At most m / share <= tasks targets can exceed the share, so the list is
-    # bounded by the task count.
-    hubs = [r[0] for r in oriented.groupBy("v").agg(F.count(F.lit(1)).alias("_in"))
-            .where(F.col("_in") > share).select("v").limit(tasks + 1).collect()]
-    e = e.repartition(tasks, "u", "v").join(adj, "u")
-    nv = adj.select(F.col("u").alias("v"), F.col("nu").alias("nv"))
-    if hubs:
-        is_hub = F.col("v").isin(hubs)
-        to_hub = e.where(is_hub).join(F.broadcast(nv.where(is_hub)), "v")
-        joined = to_hub.unionByName(e.where(~is_hub).join(nv.where(~is_hub), "v"))
-    else:
-        joined = e.join(nv, "v")
-    return joined.select("u", "v", F.array_intersect("nu", "nv").alias("common"))
+    edges, m = cut_lineage_counted(edges.select("src", "dst"))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    k = max(1, math.ceil((6 * m / TASK_EDGES) ** 0.5))
+    while k * (k + 1) * (k + 2) // 6 < cores:
+        k += 1
+    third = F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
+    colours = F.array_sort(F.array(F.pmod("src", F.lit(k)), F.pmod("dst", F.lit(k)), F.col("third").cast("long")))
+    spread = (edges.select("src", "dst", third.alias("third")).withColumn("colours", colours)
+              .select("src", "dst", (F.col("colours")[0] != F.col("colours")[2]).alias("several"),
+                      (F.col("colours")[0] * k * k + F.col("colours")[1] * k + F.col("colours")[2]).alias("task")))
 
+    def count(table: pa.Table) -> pa.Table:
+        found = triangle_corners(table["src"].to_numpy(), table["dst"].to_numpy(), k, table["several"][0].as_py())
+        return pa.table(found, names=["id", "count"])
 
-def triangles(edges: DataFrame) -> DataFrame:
-    """Every triangle once, as ``(u, v, w)`` in rank order."""
-    sets = _closing_sets(*materialized_oriented(edges))
-    return sets.select("u", "v", F.explode("common").alias("w"))
+    return (spread.repartition(k * (k + 1) * (k + 2) // 6, "task").groupBy("task")
+            .applyInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")))
 
 
 def triangle_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """``(id, count)``: triangles through each vertex, 0 included.
-
-    An edge's two ends each gain the size of its common set and every vertex
-    of the set gains one. All three contributions come out of one pass over
-    the edges and are summed with a partial aggregate before the shuffle.
-    """
-    sets = (_closing_sets(*materialized_oriented(edges))
-            .select("u", "v", "common", F.size("common").cast("long").alias("t"))
-            .where(F.col("t") > 0))
-    # Positions 0 and 1 are the edge's ends (credit t); the rest are the
-    # closing vertices (credit 1).
-    corners = sets.select("t", F.posexplode(F.concat(F.array("u", "v"), "common")).alias("pos", "id"))
-    corners = corners.select("id", F.when(F.col("pos") < 2, F.col("t")).otherwise(F.lit(1)).alias("t"))
-    per = corners.groupBy("id").agg(F.sum("t").alias("count"))
-    return (vertices.select("id").join(per, "id", "left")
+    """``(id, count)``: triangles through each vertex, 0 included."""
+    return (vertices.select("id").join(triangle_corners_by_colour(edges), "id", "left")
             .select("id", F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
 def triangle_total(edges: DataFrame) -> DataFrame:
-    """One row ``(triangles)``: the number of distinct triangles."""
-    sets = _closing_sets(*materialized_oriented(edges))
-    return sets.agg(F.coalesce(F.sum(F.size("common")), F.lit(0)).cast("long").alias("triangles"))
+    """One row ``(triangles)``: the number of distinct triangles, each of which has three corners."""
+    return triangle_corners_by_colour(edges).agg(F.expr("coalesce(sum(count), 0) div 3").alias("triangles"))
 
 
 def cohesion_summary(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -406,7 +356,7 @@ def approx_triangles(edges: DataFrame, closed: int = 4_000, first_sample: int =
     until that many are found; a graph with too few gets its exact count, so
     one without triangles gives 0.
     """
-    o, m = materialized_oriented(edges)
+    o = cut_lineage(oriented_edges(edges))
     lists = cut_lineage(o.groupBy("u").agg(F.collect_list("v").alias("nu"))
                         .withColumn("d", F.size("nu").cast("double")).where("d > 1")
                         .withColumn("wedges", F.col("d") * (F.col("d") - 1) / 2))
@@ -432,4 +382,4 @@ def approx_triangles(edges: DataFrame, closed: int = 4_000, first_sample: int =
         if found >= closed:
             return found * wedges / sample
         sample *= 8
-    return float(_closing_sets(o, m).agg(F.coalesce(F.sum(F.size("common")), F.lit(0))).first()[0])
+    return float(triangle_total(edges).first()[0])

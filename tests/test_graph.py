@@ -5,9 +5,10 @@ from __future__ import annotations
 import itertools
 import random
 
+import numpy as np
 import pytest
 
-from forumlens.operators import graph
+from forumlens.operators import graph, graph_blocks
 
 # Made-up posts: (topic, author). Names differ only in case or a trailing space
 # on purpose, and one author posts alone.
@@ -42,18 +43,18 @@ def brute(posts):
     return ids, edges, comp, tri
 
 
-def run(spark, posts, chunk=graph.DEFAULT_TOPIC_CHUNK):
+def run(spark, posts, block_members=graph.BLOCK_MEMBERS):
     df = spark.createDataFrame(posts, "topic string, author string")
     vertices = graph.author_ids(df)
-    edges = graph.canonical_edges(graph.member_ids(df, vertices), chunk)
+    edges = graph.canonical_edges(graph.member_ids(df, vertices), block_members)
     return vertices, edges
 
 
-def check(spark, posts, chunk=graph.DEFAULT_TOPIC_CHUNK):
+def check(spark, posts, block_members=graph.BLOCK_MEMBERS):
     ids, want_edges, want_comp, want_tri = brute(posts)
-    vertices, edges = run(spark, posts, chunk)
+    vertices, edges = run(spark, posts, block_members)
     assert {r.author: r.id for r in vertices.collect()} == ids
-    assert {(r.src, r.dst) for r in edges.collect()} == want_edges
+    assert sorted((r.src, r.dst) for r in edges.collect()) == sorted(want_edges)
     comps = graph.connected_components(vertices, edges)
     assert {r.id: r.component for r in comps.collect()} == want_comp
     df = spark.createDataFrame(posts, "topic string, author string")
@@ -80,11 +81,11 @@ def test_random_forums(spark, seed):
     check(spark, posts)
 
 
-def test_popular_topic_is_split_without_changing_edges(spark):
+def test_small_blocks_give_the_same_edges_once(spark):
     rng = random.Random(7)
     posts = [("mega", f"u{i}") for i in range(60)] + [(f"s{rng.randrange(5)}", f"u{rng.randrange(60)}")
                                                      for _ in range(40)]
-    check(spark, posts, chunk=7)
+    check(spark, posts, block_members=9)
 
 
 def test_long_path_converges(spark):
@@ -116,14 +117,26 @@ def test_approximate_triangles_hold_with_one_heavy_edge(spark):
     assert sum(abs(f - 12_000) <= 600 for f in found) >= 19
 
 
-def test_hub_targets_take_the_broadcast_path(spark, monkeypatch):
-    # A hub author in every thread plus random others; with tiny task shares
-    # many targets count as hubs, so both join paths are exercised.
-    monkeypatch.setattr(graph, "EDGES_PER_TASK", 3)
+@pytest.mark.parametrize("task_edges", [2, 40, 10_000])
+def test_triangles_with_any_number_of_colours(spark, monkeypatch, task_edges):
+    # A hub author in every thread plus random others; broadcasts are off.
+    monkeypatch.setattr(graph, "TASK_EDGES", task_edges)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rng = random.Random(13)
     posts = [(f"t{rng.randrange(10)}", f"a{rng.randrange(25)}") for _ in range(90)]
     posts += [(f"t{t}", "hub") for t in range(10)]
-    _, _, _, want_tri = brute(posts)
-    vertices, edges = run(spark, posts)
-    got = {r.id: r["count"] for r in graph.triangle_counts(vertices, edges).collect()}
-    assert got == want_tri
+    try:
+        vertices, edges = run(spark, posts)
+        got = {r.id: r["count"] for r in graph.triangle_counts(vertices, edges).collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == brute(posts)[3]
+
+
+def test_blocks_in_small_steps(monkeypatch):
+    monkeypatch.setattr(graph_blocks, "STEP", 5)
+    rng = random.Random(4)
+    rows = sorted({(rng.randrange(12), rng.randrange(6)) for _ in range(40)})
+    ids, topics = np.array(rows).T
+    pairs = [(int(x), int(y)) for a, b in graph_blocks.meeting_pairs(ids, topics, ids, topics) for x, y in zip(a, b)]
+    assert sorted(pairs) == sorted({(a, b) for a, t in rows for b, u in rows if t == u})
