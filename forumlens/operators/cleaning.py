@@ -54,14 +54,13 @@ def basic_clean_text(posts: DataFrame, content: str = "content") -> DataFrame:
     return posts.withColumn(content, text.collapse_whitespace(text.strip_brace_blocks_text(flat)))
 
 
-def linguistic_steps(stop_nlp: DataFrame, lexicon: DataFrame, content: str = "content",
-                     key: str | None = None) -> list[Callable[[DataFrame], DataFrame]]:
+def linguistic_steps(stop_nlp: DataFrame, lexicon: DataFrame, content: str = "content") -> list[Callable[[DataFrame], DataFrame]]:
     """Stop tokens (any case), symbol tokens, then lemmas; tokens are the
     single-space pieces of the basically cleaned body."""
     return [
-        lambda df: linguistic.remove_stop_tokens(df, stop_nlp, content, key, split="space"),
+        lambda df: linguistic.remove_stop_tokens(df, stop_nlp, content, split="space"),
         lambda df: linguistic.remove_symbol_tokens(df, content, split="space"),
-        lambda df: linguistic.lemmatize(df, lexicon, content, key, split="space"),
+        lambda df: linguistic.lemmatize(df, lexicon, content, split="space"),
     ]
 
 

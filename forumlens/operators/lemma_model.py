@@ -10,8 +10,9 @@ classic data-driven lemmatisers.
 
 Prediction: a token (lower-cased) found in the lexicon takes its lemma;
 otherwise the longest ending of the token that has a rule supported by at
-least ``min_support`` lexicon pairs decides; with no such ending the token is
-left as it is. Distinct words are joined to the lexicon and to the rules, so
+least ``min_support`` lexicon pairs and gives a word of the texts or of the
+lexicon decides, so ``boxes`` becomes ``box`` where ``box`` is a word, and ``this``
+stays. With no such ending the token is left as it is. Distinct words are joined to the lexicon and to the rules, so
 both may have any size.
 """
 
@@ -21,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import ws_tokens
-from forumlens.operators.linguistic import _regroup_tokens
 from forumlens.session import cut_lineage
 
 MAX_SUFFIX = 5
@@ -56,6 +56,18 @@ def learn_rules(lexicon: DataFrame, max_suffix: int = MAX_SUFFIX,
             .withColumn("_r", F.row_number().over(best)).where("_r = 1").drop("_r"))
 
 
+def _regroup_tokens(df: DataFrame, key: str, text_col: str, tokens: DataFrame) -> DataFrame:
+    """Rebuild ``text_col`` from ``tokens (key, pos, token)`` kept rows, in order."""
+    joined = (tokens.groupBy(key)
+              .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_toks")))
+    rebuilt = joined.select(key, F.array_join(F.transform("_toks", lambda s: s["token"]), " ")
+                            .alias("_text"))
+    return (df.join(rebuilt, key, "left")
+            .withColumn(text_col, F.when(F.col(text_col).isNotNull(),
+                                         F.coalesce(F.col("_text"), F.lit(""))))
+            .drop("_text"))
+
+
 def model_lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content",
                     max_suffix: int = MAX_SUFFIX, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Replace each whitespace token of ``text_col`` by its predicted lemma."""
@@ -66,13 +78,13 @@ def model_lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content"
     rows = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
     tokens = rows.select("_row", F.posexplode(ws_tokens(F.col(text_col))).alias("pos", "token"))
     words = tokens.select(F.lower("token").alias("word")).distinct()
-    # The longest ending (shorter than the word) that has a rule wins.
+    real = words.union(lexicon.select(F.lower("lemma"))).distinct().withColumnRenamed("word", "applied")
+    # The longest ending (shorter than the word) whose rule gives a real word wins.
     ruled = (words.where(F.length("word") > 1)
              .select("word", F.explode(F.sequence(F.lit(1), F.least(F.length("word") - 1, F.lit(max_suffix)))).alias("k"))
              .withColumn("ending", F.expr("substring(word, -k, k)")).join(rules, "ending")
-             .groupBy("word").agg(F.max_by(F.struct("strip", "add"), "k").alias("rule"))
-             .select("word", F.concat(F.expr("substring(word, 1, length(word) - length(rule.strip))"),
-                                      F.col("rule.add")).alias("applied")))
+             .select("word", "k", F.concat(F.expr("substring(word, 1, length(word) - length(strip))"), "add").alias("applied"))
+             .join(real, "applied", "left_semi").groupBy("word").agg(F.max_by("applied", "k").alias("applied")))
     lemmas = (words.join(known, "word", "left").join(ruled, "word", "left")
               .select("word", F.coalesce("known", "applied").alias("lemma")).where("lemma IS NOT NULL"))
     found = (tokens.join(lemmas, F.lower("token") == F.col("word"), "left")

@@ -1,76 +1,59 @@
 """Token-level cleaning: stop tokens, symbol tokens and lemmas.
 
-Tokens are looked up in word lists (a stop list, a lemma lexicon). A list of
-bounded size (checked while it is fetched) becomes one map literal that
-travels with the plan, so the lookup happens inside the row's own
-``transform`` / ``filter`` and tokens never leave their row. Spark's map
-lookup is a linear scan, so a list above ``MAX_MAP_ENTRIES`` takes the
-general path instead: tokens are exploded with their positions, joined to
-the list (the planner picks broadcast or shuffle from the measured size) and
-regrouped per row in position order.
+Tokens are looked up in word lists (a stop list, a lemma lexicon), which are dictionaries of a
+language and do not grow with the posts. A list travels to the tasks once, as an Arrow table, and
+each batch of rows looks all its tokens up in one call. Lists of any size take the same way, and
+tokens never leave their row.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forumlens.functions.text import drop_symbol_tokens, ws_tokens
 
-MAX_MAP_ENTRIES = 5000
 
+def exchange_tokens(words: DataFrame, tokens: Column, keys: Column) -> Column:
+    """The tokens as text, joined by one space, after a look at ``words (key, value)``.
 
-def bounded_map(table: DataFrame, key: str, value: str,
-                limit: int = MAX_MAP_ENTRIES) -> Column | None:
-    """A word list as one map literal, or None when it has more than ``limit`` rows.
-
-    At most ``limit + 1`` rows are fetched, so the size check and the fetch
-    are one small job; the map then travels with the plan to every task,
-    like a broadcast variable, and lookups need no join.
+    A token whose key is in the list becomes the value there, or goes if the value is null; others
+    stay. Of several values for one key the first in code-point order counts. Null stays null.
     """
-    rows = (table.groupBy(key).agg(F.min(value).alias(value))
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    keys = [r[0] for r in rows]
-    values = [r[1] for r in rows]
-    if not keys:
-        return F.map_from_arrays(F.array().cast("array<string>"),
-                                 F.array().cast(f"array<{dict(table.dtypes)[value]}>"))
-    return F.map_from_arrays(F.lit(keys), F.lit(values))
-
-
-def _regroup_tokens(df: DataFrame, key: str, text_col: str, tokens: DataFrame) -> DataFrame:
-    """Rebuild ``text_col`` from ``tokens (key, pos, token)`` kept rows, in order."""
-    joined = (tokens.groupBy(key)
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("_toks")))
-    rebuilt = joined.select(key, F.array_join(F.transform("_toks", lambda s: s["token"]), " ")
-                            .alias("_text"))
-    return (df.join(rebuilt, key, "left")
-            .withColumn(text_col, F.when(F.col(text_col).isNotNull(),
-                                         F.coalesce(F.col("_text"), F.lit(""))))
-            .drop("_text"))
-
-
-def remove_stop_tokens(df: DataFrame, stop: DataFrame, text_col: str = "content",
-                       key: str | None = None, split: str = "ws") -> DataFrame:
+    table = words.groupBy("key").agg(F.min("value").alias("value")).toArrow().combine_chunks()
+    # The whole list travels once to each executor, not with each task.
+    shared = words.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("string")
+    def exchange(tokens: pa.Array, keys: pa.Array) -> pa.Array:
+        known = shared.value
+        own = tokens.flatten()
+        found = keys.flatten().dictionary_encode()
+        at = pc.index_in(found.dictionary, value_set=known["key"]).take(found.indices)
+        values = known["value"].combine_chunks().take(at)
+        kept = pc.or_(at.is_null(), values.is_valid())
+        before = np.concatenate(([0], np.cumsum(kept.to_numpy(zero_copy_only=False))))
+        ends = np.cumsum(np.concatenate(([0], pc.fill_null(tokens.value_lengths(), 0).to_numpy())))
+        rows = pa.ListArray.from_arrays(pa.array(before[ends].astype(np.int32)),
+                                        pc.if_else(at.is_null(), own, values).filter(kept))
+        return pc.if_else(tokens.is_null(), None, pc.binary_join(rows, " "))
+
+    return exchange(tokens, keys)
+
+
+def remove_stop_tokens(df: DataFrame, stop: DataFrame, text_col: str = "content", split: str = "ws") -> DataFrame:
     """Drop tokens whose lower-case form equals a lower-cased stop word.
 
     ``split='ws'`` tokenises on whitespace runs, ``split='space'`` on single
     spaces. Kept tokens keep their case and are joined with one space; null
     stays null and a body of only stop words becomes ''.
     """
-    words = stop.select(F.lower("word").alias("word"), F.lit(True).alias("stop")).distinct()
-    lookup = bounded_map(words, "word", "stop")
-    if lookup is None and key is None:
-        raise ValueError("stop list too large for an in-row lookup; pass key= to join instead")
-    if lookup is not None:
-        toks = _tokens(F.col(text_col), split)
-        kept = F.filter(toks, lambda t: ~F.coalesce(F.try_element_at(lookup, F.lower(t)), F.lit(False)))
-        return df.withColumn(text_col, F.array_join(kept, " "))
-    exploded = df.select(key, F.posexplode(_tokens(F.col(text_col), split)).alias("pos", "token"))
-    kept = exploded.join(words, F.lower(exploded["token"]) == words["word"], "left_anti")
-    return _regroup_tokens(df, key, text_col, kept)
+    words = stop.select(F.lower("word").alias("key"), F.lit(None).cast("string").alias("value"))
+    tokens = _tokens(F.col(text_col), split)
+    return df.withColumn(text_col, exchange_tokens(words, tokens, F.transform(tokens, F.lower)))
 
 
 def remove_symbol_tokens(df: DataFrame, text_col: str = "content", split: str = "ws") -> DataFrame:
@@ -78,25 +61,16 @@ def remove_symbol_tokens(df: DataFrame, text_col: str = "content", split: str =
     return df.withColumn(text_col, F.array_join(drop_symbol_tokens(_tokens(F.col(text_col), split)), " "))
 
 
-def lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content",
-              key: str | None = None, split: str = "ws") -> DataFrame:
+def lemmatize(df: DataFrame, lexicon: DataFrame, text_col: str = "content", split: str = "ws") -> DataFrame:
     """Replace each token equal to a lexicon form (case-sensitive) by its lemma.
 
     Other tokens stay; order is kept; tokens are joined with one space.
-    Repeated lexicon rows change nothing.
+    Repeated lexicon rows change nothing, and of two
+    lemmas of a form the first in code-point order counts.
     """
-    lex = lexicon.select("form", "lemma").distinct()
-    lookup = bounded_map(lex, "form", "lemma")
-    if lookup is None and key is None:
-        raise ValueError("lexicon too large for an in-row lookup; pass key= to join instead")
-    if lookup is not None:
-        toks = _tokens(F.col(text_col), split)
-        lemmas = F.transform(toks, lambda t: F.coalesce(F.try_element_at(lookup, t), t))
-        return df.withColumn(text_col, F.array_join(lemmas, " "))
-    exploded = df.select(key, F.posexplode(_tokens(F.col(text_col), split)).alias("pos", "t"))
-    joined = exploded.join(lex, exploded["t"] == lex["form"], "left").select(
-        key, "pos", F.coalesce("lemma", "t").alias("token"))
-    return _regroup_tokens(df, key, text_col, joined)
+    tokens = _tokens(F.col(text_col), split)
+    words = lexicon.select(F.col("form").alias("key"), F.col("lemma").alias("value"))
+    return df.withColumn(text_col, exchange_tokens(words.where("value IS NOT NULL"), tokens, tokens))
 
 
 def _tokens(text: Column, split: str) -> Column:

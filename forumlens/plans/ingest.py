@@ -43,7 +43,7 @@ def collapse_whitespace(spark: SparkSession, base: str) -> DataFrame:
 
 def remove_stop_tokens(spark: SparkSession, base: str) -> DataFrame:
     store = scan_post_store(spark, base).select("doc_id", "content")
-    return linguistic.remove_stop_tokens(store, scan_stop_list(spark, base, "nlp"), key="doc_id")
+    return linguistic.remove_stop_tokens(store, scan_stop_list(spark, base, "nlp"))
 
 
 def remove_symbol_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -53,7 +53,7 @@ def remove_symbol_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def lemmatize(spark: SparkSession, base: str) -> DataFrame:
     store = scan_post_store(spark, base).select("doc_id", "content")
-    return linguistic.lemmatize(store, scan_lemma_lexicon(spark, base), key="doc_id")
+    return linguistic.lemmatize(store, scan_lemma_lexicon(spark, base))
 
 
 def encode_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -79,15 +79,15 @@ def clean_scraped_items(spark: SparkSession, base: str) -> DataFrame:
     return cleaned.select(*_item_columns())
 
 
-def _linguistic(spark: SparkSession, base: str, df: DataFrame, key: str) -> DataFrame:
+def _linguistic(spark: SparkSession, base: str, df: DataFrame) -> DataFrame:
     steps = cleaning.linguistic_steps(scan_stop_list(spark, base, "nlp"),
-                                      scan_lemma_lexicon(spark, base), key=key)
+                                      scan_lemma_lexicon(spark, base))
     return cleaning.clean_posts(df, steps)
 
 
 def clean_scraped_items_linguistic(spark: SparkSession, base: str) -> DataFrame:
     cleaned, _ = clean_items(_validated_items(spark, base))
-    return _linguistic(spark, base, cleaned, "item_id").select(*_item_columns())
+    return _linguistic(spark, base, cleaned).select(*_item_columns())
 
 
 def run_clean_scraped_items(spark: SparkSession, base: str, store: str, quarantine: str,
@@ -96,7 +96,7 @@ def run_clean_scraped_items(spark: SparkSession, base: str, store: str, quaranti
     and rejected items (with ``reject_reason``) to ``quarantine``."""
     cleaned, rejected = clean_items(_validated_items(spark, base))
     if linguistic:
-        cleaned = _linguistic(spark, base, cleaned, "item_id")
+        cleaned = _linguistic(spark, base, cleaned)
     stores.write_quarantine(rejected.select(*_item_columns(), "reject_reason"), quarantine)
     stores.append_store(cleaned.select(*_item_columns()), store)
 
@@ -168,7 +168,7 @@ def ingest_pages_linguistic(spark: SparkSession, base: str) -> DataFrame:
     accepted, _ = posts.split_valid(_page_posts_flagged(spark, base))
     cleaned = cleaning.basic_clean_text(accepted).withColumn(
         "_key", F.concat_ws(":", "page_id", "pos"))
-    return _linguistic(spark, base, cleaned, "_key").select(*_page_post_columns())
+    return _linguistic(spark, base, cleaned).select(*_page_post_columns())
 
 
 def run_ingest_pages(spark: SparkSession, base: str, store: str, quarantine: str,
