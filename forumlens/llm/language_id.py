@@ -30,6 +30,13 @@ PARENT_WEIGHT = 20.0
 MIN_CONFIDENCE = 0.5
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
+#: Two-letter language codes of ISO 639-1. Other tags are no languages, so invented ones add no classes.
+LANGUAGES = (
+    "aa ab ae af ak am an ar as av ay az ba be bg bi bm bn bo br bs ca ce ch co cr cs cu cv cy da de dv dz ee el en eo "
+    "es et eu fa ff fi fj fo fr fy ga gd gl gn gu gv ha he hi ho hr ht hu hy hz ia id ie ig ii ik io is it iu ja jv ka "
+    "kg ki kj kk kl km kn ko kr ks ku kv kw ky la lb lg li ln lo lt lu lv mg mh mi mk ml mn mr ms mt my na nb nd ne ng "
+    "nl nn no nr nv ny oc oj om or os pa pi pl ps pt qu rm rn ro ru rw sa sc sd se sg si sk sl sm sn so sq sr ss st su "
+    "sv sw ta te tg th ti tk tl tn to tr ts tt tw ty ug uk ur uz ve vi vo wa wo xh yi yo za zh zu").split()
 
 
 def _trigrams(text: bytes) -> np.ndarray:
@@ -84,9 +91,9 @@ def text_posteriors(docs: DataFrame, text_col: str, weights: np.ndarray) -> Data
 
 
 def _main_tag(tag: Column) -> Column:
-    """The language of a tag without its region or script: ``en`` for ``en-US``."""
+    """The language of a tag without its region or script: ``en`` for ``en-US``. Null if there is no such language."""
     found = F.regexp_extract(F.lower(tag), "^[a-z]+", 0)
-    return F.when(found != "", found)
+    return F.when(found.isin(*LANGUAGES), found)
 
 
 def _normal(logs: Column) -> Column:

@@ -4,8 +4,8 @@ The pages of a host are merged into one tree of branches, a branch being a path
 with their classes. A branch matters if its pages differ: in what it says (content) and in how
 it is laid out (presentation). Both are entropies over the host's pages, from 0 for a branch
 that repeats to 1 for one that is new on every page. Branches of low importance go from every
-page. What the markup itself declares is taken first: menus, footers, forms and the like are
-no main text, and an ``article`` or ``main`` element holds it where there is one.
+page. Markup only gives hints: menus, footers and the like are no main text, and where there is an
+``article`` or ``main`` element, its branches are weighed and the others go.
 """
 
 from __future__ import annotations
@@ -32,9 +32,10 @@ CONTAINERS = frozenset("article aside body details dialog div fieldset footer fo
                        "section table ul".split())
 BLOCKS = CONTAINERS | frozenset("address blockquote caption center dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 "
                                 "hr html head li p pre summary tbody td tfoot th thead tr".split())
+HOLDERS = frozenset("html body main article".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, roles and class words that never hold main text.
-NOISE_ELEMENTS = frozenset("aside audio button canvas datalist dialog fieldset footer form menu nav object option "
+NOISE_ELEMENTS = frozenset("aside audio button canvas datalist dialog fieldset footer menu nav object option "
                            "select video".split())
 NOISE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                         "search toolbar".split())
@@ -44,7 +45,10 @@ NOISE_WORDS = frozenset("ad ads advert adverts advertisement banner breadcrumb b
                         "sponsored subscribe toolbar widget".split())
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.I | re.S)
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^<>"'=]|=\s*"[^"]*"|=\s*'[^']*'|["'=])*+)>|<[!?/][^>]*>""", re.I | re.S)
+_UNFINISHED = re.compile("<[!?/a-z].*", re.I | re.S)
+#: First words of class names that describe the page around an element, as in has-sidebar.
+_ABOUT = frozenset("has hide is no not show single with without".split())
 _ATTRIBUTE = re.compile(r"""([a-z-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -54,24 +58,31 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _is_noise(tag: str, attributes: dict[str, str], inside: bool) -> bool:
-    if tag in NOISE_ELEMENTS or tag == "header" and not inside or tag == "article" and inside:
-        return True                     # an article within an article is a reader's comment
+    """Elements that never hold main text. Class words count for blocks alone, since a link or a
+    word in a sentence belongs to it, and not for the elements that hold the page or its article."""
+    if tag in NOISE_ELEMENTS or tag == "header" and not inside:
+        return True
     if not attributes:
         return False
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split() if tag in BLOCKS - HOLDERS else ()
     return (attributes.get("role", "") in NOISE_ROLES or "hidden" in attributes
             or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", "")
-            or not NOISE_WORDS.isdisjoint(_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")))
+            or any(words[0] not in _ABOUT and not NOISE_WORDS.isdisjoint(words)
+                   for words in map(_WORD.findall, names) if words))
 
 
 def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
     """``(branch, text, inside)`` of each text block in page order, declared noise left out.
 
     ``inside`` tells whether the block lies in an ``article`` or ``main`` element. White space in
-    a block becomes one space; ``<br>`` counts as white space.
+    a block becomes one space; ``<br>`` counts as white space. Forms, and articles within an article
+    (readers' comments), count only where the page has no other text.
     """
     source = source or ""
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]    # tag, branch, noise, inside
+    # Tag, branch, noise (1: doubtful, 2: certain) and inside.
+    stack: list[tuple[str, str, int, bool]] = [("", "", 0, False)]
     out: list[tuple[str, str, bool]] = []
+    doubtful: list[tuple[str, str, bool]] = []
     held: list[str] = []
 
     def close() -> None:
@@ -79,11 +90,11 @@ def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
             text = " ".join("".join(held).split())
             held.clear()
             if text:
-                out.append((stack[-1][1], text, stack[-1][3]))
+                (doubtful if stack[-1][2] else out).append((stack[-1][1], text, stack[-1][3]))
 
     at = 0
-    for token in _TOKEN.finditer(source):
-        if token.start() > at and not stack[-1][2]:
+    for token in _TOKEN.finditer(source, 0, source.rfind(">") + 1):
+        if token.start() > at and stack[-1][2] < 2:
             held.append(html.unescape(source[at:token.start()]))
         at = token.end()
         tag = (token[3] or "").lower()
@@ -99,20 +110,24 @@ def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
         if token[2]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth:
-                close()
                 del stack[depth:]
         elif tag not in VOID:
             _, branch, noise, inside = stack[-1]
             attributes = _attributes(token[4]) if token[4] else {}
-            own = noise or _is_noise(tag, attributes, inside)
+            own = noise
+            if noise == 2 or _is_noise(tag, attributes, inside):
+                own = 2
+            elif tag == "form" or tag == "article" and inside:
+                own = 1
+            elif tag in ("article", "main") and not inside:
+                own = 0                 # a form around the whole page
             if tag in CONTAINERS or own != noise:
-                close()
                 name = ".".join([tag, *sorted(set(_WORD.findall(attributes.get("class", ""))))])
                 stack.append((tag, f"{branch}>{name}", own, inside or tag in ("article", "main")))
-    if at < len(source) and not stack[-1][2]:
-        held.append(html.unescape(source[at:]))
+    if at < len(source) and stack[-1][2] < 2:
+        held.append(html.unescape(_UNFINISHED.sub("", source[at:])))
     close()
-    return out
+    return out or doubtful
 
 
 def parse_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
@@ -142,8 +157,8 @@ def parse_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> D
 def branch_importance(parsed: DataFrame) -> DataFrame:
     """``(host, branch, importance)`` of the merged pages' branches.
 
-    Pages of a host with the same blocks count as one, so that copies of a page make nothing in
-    it look like a template.
+    ``parsed`` holds the blocks that are weighed. Pages of a host with the same ones count as one, so
+    that copies of an article make nothing in it look like a template.
 
     A text found on ``n`` of a branch's ``m`` pages has the entropy ``log n / log m``; content
     importance is one less the texts' mean. Presentation importance is the entropy of the
@@ -170,19 +185,19 @@ def branch_importance(parsed: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(page_id, url, text, n_chars)``: the kept blocks of each page, one per line.
 
-    A null or empty page has an empty text. Pages without a host form one site. All text in an
-    ``article`` or ``main`` element stays whatever its importance, so that a site that publishes
-    one article many times keeps it.
+    A null or empty page has an empty text. Pages without a host form one site. A page whose branches
+    all look like a template keeps them. Repeated rows give equal texts, an empty table an empty one.
     """
-    parsed = cut_lineage(parse_pages(pages, id_col, url_col, html_col))
+    has_main = F.exists("blocks", lambda b: b["inside"])
+    parsed = cut_lineage(parse_pages(pages, id_col, url_col, html_col).withColumn(
+        "blocks", F.when(has_main, F.filter("blocks", lambda b: b["inside"])).otherwise(F.col("blocks"))))
     # Written first, so that its size is known and a small table saves the shuffle of the texts.
     low = cut_lineage(
         branch_importance(parsed)
         .where(F.col("importance") < MIN_IMPORTANCE)
         .groupBy("host").agg(F.collect_set("branch").alias("low")))
-    has_main = F.exists("blocks", lambda b: b["inside"])
-    kept = F.filter("blocks", lambda b: b["inside"] | ~has_main
-                    & ~F.coalesce(F.array_contains("low", b["branch"]), F.lit(False)))
+    weighed = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("low", b["branch"]), F.lit(False)))
+    kept = F.when(F.size(weighed) > 0, weighed).otherwise(F.col("blocks"))
     return (parsed.join(low, "host", "left")
             .select("page_id", "url", F.array_join(F.transform(kept, lambda b: b["text"]), "\n").alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

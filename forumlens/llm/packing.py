@@ -105,7 +105,8 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, w
     schema = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, place long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        words = encoder(vocabulary)
+        encode = words.encode
         end = END_ID.to_bytes(4, "little")
         part, ranks = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
@@ -122,6 +123,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, w
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(v, pa.int32() if i == 5 else pa.int64()) for i, v in enumerate(zip(*rows))],
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "place"])
+        words.forget()
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
 

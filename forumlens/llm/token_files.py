@@ -32,7 +32,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, id_col: str =
     A null text counts as empty. Documents are dealt to tasks by ranges of their ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(vocabulary).encode, END_ID.to_bytes(4, "little")
+        words = encoder(vocabulary)
+        encode, end = words.encode, END_ID.to_bytes(4, "little")
         part, stripe = TaskContext.get().partitionId(), 0
         docs, counts, held, size = [], [], [], 0
 
@@ -52,6 +53,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, id_col: str =
                 if size >= BLOCK_IDS * STRIPE_BLOCKS:
                     yield close()
                     docs, counts, held, size, stripe = [], [], [], 0, stripe + 1
+        words.forget()
         if docs:
             yield close()
 

@@ -14,8 +14,10 @@ from array import array
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
-#: Words and pieces kept by one Python worker, about 200 bytes each. A full cache starts anew.
-CACHE_ENTRIES = 800_000
+#: Words and pieces kept by one task, some 200 bytes each, and the longest word kept. A full cache
+#: starts anew, and callers empty it when their task ends.
+CACHE_ENTRIES = 400_000
+CACHED_LETTERS = 64
 #: White space and letters whose lower case and composed form do not depend on neighbours.
 _PLAIN = re.compile("[\t-\r !-~\xa1-įı-ſ]*")
 _LETTERS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-ſ"
@@ -42,7 +44,9 @@ class _Pieces(dict):
 
     def __missing__(self, piece: str) -> bytes:
         mapped = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
-        self[piece] = ids = array("I", [t.id for t in self.tokenize(mapped)]).tobytes()
+        ids = array("I", [t.id for t in self.tokenize(mapped)]).tobytes()
+        if len(piece) <= CACHED_LETTERS:
+            self[piece] = ids
         return ids
 
 
@@ -58,7 +62,8 @@ class _Words(dict):
             ids = b"".join([self.pieces[p] for p in _PIECES.findall(word.lower())])
         else:
             ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
+        if len(word) <= CACHED_LETTERS:
+            self[word] = ids
         return ids
 
 
@@ -72,13 +77,18 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.words = _Words(self.tokenizer)
 
+    def forget(self) -> None:
+        """Empty the caches, which live as long as the Python worker otherwise."""
+        self.words.clear()
+        self.words.pieces.clear()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; a null text has none."""
         if not text:
             return b""
         for cache in (self.words, self.words.pieces):
             if len(cache) > CACHE_ENTRIES:
-                cache.clear()
+                self.forget()
         # str.split also cuts at four control characters that the vocabulary keeps.
         words = re.split("[ \t\r\n]+", text) if _CONTROLS.search(text) else text.split()
         return b"".join(map(self.words.__getitem__, words))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from forumlens.llm import embedding_dedup, main_text
@@ -14,6 +16,31 @@ def test_blocks_without_declared_noise():
     assert main_text.page_blocks(None) == [] and main_text.page_blocks("a < b <") == [(">".join([""]), "a < b <", False)]
 
 
+def test_odd_markup_keeps_the_text():
+    said = lambda page: [b[1] for b in main_text.page_blocks(page)]
+    assert said('<body class="single has-sidebar"><article class="post no-comments"><p>Hello</article>') == ["Hello"]
+    assert said('<body><form><nav>Menu</nav><div><p>Hello</p></div></form></body>') == ["Hello"]
+    assert said('<form>Search</form><article>Text<section><article>A comment</article></section></article>') == ["Text"]
+    assert said("<article><section><article><p>Hello</article></section></article>") == ["Hello"]
+    assert said('<p>Read <a class="related">this</a> now</p><p class=a">Hello</p>') == ["Read this now", "Hello"]
+    assert said("Hello <a href='x") == ["Hello"]
+
+
+def test_broken_markup_takes_linear_time():
+    start = time.process_time()
+    for piece in ("<a ", '<a x="', "<script ", "<!", "<p>", "<a x='>", "<div class=\""):
+        main_text.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 30
+
+
+def test_repeated_branches_go_inside_articles_too(spark):
+    page = lambda i: f'<article><div class="text">Story {i}</div><div class="box">Written by our staff</div></article>'
+    rows = [(i, "http://a.example/", page(i)) for i in range(40)]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {f"Story {i}" for i in range(40)}
+    assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_repeated_branches_go_from_pages_without_landmarks(spark):
     page = lambda i: f'<body><div class="top">Same words</div><div class="text"><p>Story {i}<p>about {i * 7}</div></body>'
     rows = [(i, f"http://a.example/{i}", page(i)) for i in range(12)] + [(20, None, None), (21, "http://[x", "<p>alone")]
