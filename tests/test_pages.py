@@ -141,8 +141,6 @@ def test_reachability_equals_a_plain_breadth_first_search(spark, request, folder
                 queue.append(v)
     got = {r.url: r.depth for r in crawl.reachable_pages(links, crawl.list_page_seeds(stored)).collect()}
     assert got == want
-    single = crawl.reachable_pages(links, crawl.list_page_seeds(stored), max_stride=1)
-    assert {r.url: r.depth for r in single.collect()} == want
 
 
 def test_reachability_small_cycle(spark):
@@ -150,3 +148,35 @@ def test_reachability_small_cycle(spark):
     seeds = spark.createDataFrame([("a",)], "url string")
     got = {r.url: r.depth for r in crawl.reachable_pages(links, seeds).collect()}
     assert got == {"a": 0, "b": 1}
+
+
+def test_reachability_of_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    """10,000 pages in a row, a later way in that is shorter, and a ring that nothing links to."""
+    written = []
+    monkeypatch.setattr(crawl, "cut_lineage_counted",
+                        lambda df, write=crawl.cut_lineage_counted: written.append(1) or write(df))
+    chain = [(f"p{i}", f"p{i + 1}") for i in range(10_000)]
+    extra = [("p0", "side"), ("side", "p6000"), ("r1", "r2"), ("r2", "r1"), ("r2", "r3"), ("p5", "p5")]
+    links = spark.createDataFrame(chain + extra + chain[:50], "url string, target string")
+    seeds = spark.createDataFrame([("p0",), ("p0",), ("alone",)], "url string")
+    got = {r.url: r.depth for r in crawl.reachable_pages(links, seeds).collect()}
+    want = {f"p{i}": i if i < 6000 else i - 5998 for i in range(10_001)}
+    assert got == want | {"side": 1, "alone": 0}
+    assert len(written) < 25
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_reachability_of_random_links(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    size = 60
+    links = {(f"n{rng.randrange(size)}", f"n{rng.randrange(size)}") for _ in range(int(size * (0.9 + 0.4 * seed)))}
+    seeds = ["n0", "n1", "outside"]
+    want, front = dict.fromkeys(seeds, 0), seeds
+    while front:
+        front = list(dict.fromkeys(b for a, b in sorted(links) if a in set(front) and b not in want))
+        want |= dict.fromkeys(front, max(want.values()) + 1)
+    got = crawl.reachable_pages(spark.createDataFrame(sorted(links), "url string, target string"),
+                                spark.createDataFrame([(s,) for s in seeds], "url string"), compact_every=2)
+    assert sorted(map(tuple, got.collect())) == sorted(want.items())
