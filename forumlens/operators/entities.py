@@ -13,9 +13,26 @@ from pyspark.sql import functions as F
 from forumlens.functions.text import WS_CLASS
 from forumlens.operators.graph import dense_ids
 from forumlens.operators.words import rank_top
+from forumlens.session import cut_lineage, cut_lineage_counted
 from forumlens.streaming.windows import chart_arrays
 
 MAX_NAME_LENGTH = 200
+#: A name with at least one in so many rows is looked up by broadcast; there are at most so many.
+FREQUENT_ONE_IN = 1000
+
+
+def resolve_names(rows: DataFrame, count: int, names: DataFrame, column: str, id_col: str,
+                  one_in: int = FREQUENT_ONE_IN) -> DataFrame:
+    """``rows`` with the id of the name in ``column``, from ``names (id, name)``.
+
+    ``count`` is the number of rows. Rows of frequent names stay in their tasks, and the
+    others are shuffled by name, so that no task gets all rows of a frequent one.
+    """
+    known = names.select(F.col("name").alias(column), F.col("id").alias(id_col))
+    frequent = cut_lineage(rows.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+                           .where(F.col("n") * one_in >= count).select(column).join(known, column))
+    rare = rows.join(F.broadcast(frequent.select(column)), column, "left_anti")
+    return rows.join(F.broadcast(frequent), column).unionByName(rare.join(known, column))
 
 
 def normalize_posts(flat: DataFrame, key: str = "doc_id",
@@ -26,7 +43,7 @@ def normalize_posts(flat: DataFrame, key: str = "doc_id",
     longer than ``max_name`` code points is rejected. Users and topics get
     1-based ids in code-point order of their names; posts get ids in order of
     ``key``. Returns ``(users, topics, posts, rejected)``; ``posts`` keeps
-    ``key`` for tracing.
+    ``key`` for tracing. All ids are resolved without the contents, which are joined once, by post.
     """
     usable = flat.where(F.col("topic").isNotNull() & F.col("author").isNotNull()
                         & F.col("content").isNotNull())
@@ -35,13 +52,12 @@ def normalize_posts(flat: DataFrame, key: str = "doc_id",
     rejected = usable.where(too_long).withColumn(
         "reject_reason", F.when(F.char_length("author") > max_name, F.lit("author"))
         .otherwise(F.lit("topic")))
-    users = dense_ids(accepted.select(F.col("author").alias("name")), "name")
-    topics = dense_ids(accepted.select(F.col("topic").alias("name")), "name")
-    post_ids = dense_ids(accepted.select(key), key)
+    heads, count = cut_lineage_counted(accepted.select(key, "topic", "author").distinct())
+    users = dense_ids(heads.select(F.col("author").alias("name")), "name")
+    topics = dense_ids(heads.select(F.col("topic").alias("name")), "name")
+    ids = resolve_names(resolve_names(heads, count, topics, "topic", "topic_id"), count, users, "author", "user_id")
     facts = (accepted.select(key, "topic", "author", "content")
-             .join(post_ids, key)
-             .join(topics.select(F.col("name").alias("topic"), F.col("id").alias("topic_id")), "topic")
-             .join(users.select(F.col("name").alias("author"), F.col("id").alias("user_id")), "author")
+             .join(ids.join(dense_ids(heads.select(key), key), key), [key, "topic", "author"])
              .select("id", "content", "topic_id", "user_id", key))
     return users, topics, facts, rejected
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.operators import entities as ent
+from forumlens.session import cut_lineage
 from forumlens.sources import stores
 from forumlens.sources.tables import read_table, scan_entities as scan, scan_post_store
 
@@ -63,16 +64,15 @@ def accept_submissions(spark: SparkSession, base: str) -> DataFrame:
     return _checked(spark, base).select("submission_id", "accepted", "errors")
 
 
-def run_accept_submissions(spark: SparkSession, base: str, out: str) -> None:
-    """Append accepted submissions to a new ``posts`` snapshot (new ids after
-    the largest existing one) and write rejected ones with their errors."""
-    _, _, facts = _model(spark, base)
-    checked = _checked(spark, base).persist()
-    new_posts = ent.accepted_as_posts(checked, facts)
-    out = out.rstrip("/")
-    stores.write_snapshot(facts.unionByName(new_posts), f"{out}/posts")
-    stores.write_quarantine(checked.where(~F.col("accepted")), f"{out}/rejected")
-    checked.unpersist()
+def run_accept_submissions(spark: SparkSession, base: str, posts: str, rejected: str) -> None:
+    """Append accepted submissions to the stored table ``posts``, with new ids after its
+    largest one, and rejected submissions with their errors to ``rejected``.
+
+    Posts already stored are neither read in full nor written again.
+    """
+    checked = cut_lineage(_checked(spark, base))
+    stores.append_store(ent.accepted_as_posts(checked, spark.read.parquet(posts)), posts)
+    stores.write_quarantine(checked.where(~F.col("accepted")), rejected)
 
 
 def apply_removals(spark: SparkSession, base: str) -> DataFrame:

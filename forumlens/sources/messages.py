@@ -39,7 +39,7 @@ def read_topic(spark: SparkSession, path: str | None = None, *, topic: str | Non
     For a stored topic read as a stream, ``latest`` takes the files written
     after ``since``, by default the moment of this call. A job that resumes
     from its checkpoint passes the moment of its first start, or it would miss
-    what arrived while it was down.
+    what arrived while it was down; the jobs of ``streaming.jobs`` keep that moment.
     """
     if start not in ("earliest", "latest"):
         raise ValueError("start must be 'earliest' or 'latest'")
@@ -71,12 +71,17 @@ def read_topic(spark: SparkSession, path: str | None = None, *, topic: str | Non
     return df
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a single file (on any Hadoop file system)."""
+def _file_status(spark: SparkSession, path: str):
+    """What a Hadoop file system says about ``path``, or None if nothing is there."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    status = _file_status(spark, path)
+    return status is not None and status.isFile()
 
 
 def record_text(records: DataFrame) -> DataFrame:
@@ -136,7 +141,8 @@ def publish(values: DataFrame, topic: str, *, servers: str | None = None,
     """Send each row's ``value`` as one unkeyed message to a topic.
 
     With ``servers`` the Kafka sink is used; otherwise the records are
-    appended to the Parquet topic table at ``path``.
+    appended to the Parquet topic table at ``path``, where each partition's offsets
+    go on after its last record. A stored topic takes one publisher at a time.
     """
     if servers is not None:
         (values.select(F.col("value").cast("binary").alias("value"))
@@ -145,4 +151,10 @@ def publish(values: DataFrame, topic: str, *, servers: str | None = None,
         return
     if path is None:
         raise ValueError("publish needs Kafka servers or a topic table path")
-    to_records(values, topic, partitions).write.mode("append").parquet(path)
+    records = to_records(values, topic, partitions)
+    if _file_status(values.sparkSession, path) is not None:
+        stored = values.sparkSession.read.schema(RECORD_SCHEMA).parquet(path)
+        ends = stored.groupBy("partition").agg((F.max("offset") + 1).alias("end"))     # one row per topic partition
+        records = (records.join(F.broadcast(ends), "partition", "left")
+                   .withColumn("offset", F.col("offset") + F.coalesce("end", F.lit(0))).select(*RECORD_SCHEMA.names))
+    records.write.mode("append").parquet(path)

@@ -13,7 +13,9 @@ output instead of duplicating it.
 
 ``topic_path`` names a stored topic. For a Kafka topic it is None, and the
 further arguments go to ``read_topic``: ``servers``, ``topic`` and ``start``
-(``earliest`` or ``latest``).
+(``earliest`` or ``latest``). A job on a stored topic that starts from ``latest``
+keeps the moment of its first start beside its checkpoint, so that after a restart it
+also reads what arrived while it was down.
 """
 
 from __future__ import annotations
@@ -37,6 +39,21 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/forumlens-runs/{name}-{uuid.uuid4().hex}"
 
 
+def first_start(spark: SparkSession, checkpoint: str) -> dt.datetime:
+    """When the job with this checkpoint first started; the first call sets it to now."""
+    path = f"{checkpoint.rstrip('/')}-started"
+    now = dt.datetime.now(dt.timezone.utc).isoformat()
+    spark.range(1).select(F.lit(now).alias("started")).write.mode("ignore").parquet(path)
+    return dt.datetime.fromisoformat(spark.read.schema("started string").parquet(path).first()[0])
+
+
+def _records(spark: SparkSession, topic_path: str | None, checkpoint: str, **source) -> DataFrame:
+    """The topic as a stream, from where the job with this checkpoint began."""
+    if topic_path is not None and source.get("start") == "latest" and source.get("since") is None:
+        source["since"] = first_start(spark, checkpoint)
+    return read_topic(spark, topic_path, streaming=True, **source)
+
+
 def _start(df: DataFrame, mode: str, checkpoint: str, trigger: dict, on_batch,
            name: str | None = None):
     writer = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
@@ -72,7 +89,7 @@ def leaderboard_stream(spark: SparkSession, topic_path: str | None, checkpoint:
     brokers ``result_servers``, where a replayed batch is sent again.
     ``now`` fixes the clock (for replays); by default the batch clock is used.
     """
-    records = read_topic(spark, topic_path, streaming=True, **source)
+    records = _records(spark, topic_path, checkpoint, **source)
     counts = windows.sliding_counts(decode_posts(records), "author")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -98,7 +115,7 @@ def console_top_stream(spark: SparkSession, topic_path: str | None, checkpoint:
     over sliding windows, stamped with the micro-batch clock and printed in
     full, untruncated, on every trigger. ``out_path`` also keeps each batch's
     result for later inspection."""
-    records = windows.stamp_time(read_topic(spark, topic_path, streaming=True, **source), "processing")
+    records = windows.stamp_time(_records(spark, topic_path, checkpoint, **source), "processing")
     posts = decode_posts(records.drop("timestamp").withColumnRenamed("ts", "timestamp"))
     if key == "word":
         posts = windows.explode_words(posts)
@@ -132,7 +149,7 @@ def watermarked_author_counts(spark: SparkSession, topic_path: str | None, check
     """Sliding author counts in append mode: a window is written once, when
     the watermark (latest event time minus ``watermark``) passes its end, and
     its state is dropped. Records later than the watermark are not counted."""
-    records = read_topic(spark, topic_path, streaming=True, **source)
+    records = _records(spark, topic_path, checkpoint, **source)
     counts = windows.sliding_counts(decode_posts(records), "author", watermark=watermark)
     flat = windows.flatten_window(counts, "author")
     return (flat.writeStream.format("parquet").outputMode("append")
@@ -144,7 +161,7 @@ def quarantine_stream(spark: SparkSession, topic_path: str | None, checkpoint: s
                       trigger: dict = LIVE_TRIGGER, **source):
     """Append every record that is not one JSON object, with its raw value, to
     the table at ``out_path``."""
-    rejected = malformed_records(read_topic(spark, topic_path, streaming=True, **source))
+    rejected = malformed_records(_records(spark, topic_path, checkpoint, **source))
     return (rejected.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).option("path", out_path)
             .trigger(**trigger).start())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import duckdb
+import pytest
 
 from forumlens.plans import entities
 
@@ -30,7 +31,10 @@ def test_load_entity_model_joins_back(spark, odd, tmp_path):
 
 def test_accept_submissions_appends_with_fresh_ids(spark, odd, tmp_path):
     out = str(tmp_path / "accept")
-    entities.run_accept_submissions(spark, odd, out)
+    spark.read.parquet(f"{odd}/topic_posts.parquet").write.parquet(f"{out}/posts")
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "accept" / "posts").glob("*.parquet")}
+    entities.run_accept_submissions(spark, odd, f"{out}/posts", f"{out}/rejected")
+    assert before and all(p.stat().st_mtime_ns == written for p, written in before.items())
     posts = spark.read.parquet(f"{out}/posts")
     assert posts.select("id").distinct().count() == posts.count()
     accepted = entities.accept_submissions(spark, odd).where("accepted").count()
@@ -73,3 +77,15 @@ def test_submission_with_unknown_user_and_blank_content(spark):
            for r in ent.check_submissions(new, users, topics).collect()}
     assert got == {1: (False, ["content", "user"]), 2: (True, []),
                    3: (False, ["content", "topic", "user"])}
+
+
+@pytest.mark.parametrize("one_in", [1, 4, 1000])
+def test_names_resolve_alike_however_frequent(spark, one_in):
+    from forumlens.operators.entities import resolve_names
+
+    rows = [(i, name) for i, name in enumerate("aaaaaaaabbbccd")]
+    names = spark.createDataFrame([(k, name) for k, name in enumerate("abcde")], "id long, name string")
+    got = resolve_names(spark.createDataFrame(rows, "post long, author string"), len(rows), names, "author",
+                        "user_id", one_in)
+    assert sorted((r.post, r.author, r.user_id) for r in got.collect()) == \
+        [(i, name, "abcde".index(name)) for i, name in rows]

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from forumlens.plans import messages
@@ -82,6 +83,36 @@ def test_latest_stream_returns_only_later_records(spark, tmp_path):
     assert [r.value for r in spark.read.parquet(out).collect()] == ["after"]
 
 
+def test_a_restarted_job_reads_what_arrived_while_it_was_down(spark, tmp_path):
+    """The values are made up for the test; the job keeps the malformed ones."""
+    topic, out, state = (str(tmp_path / name) for name in ("topic", "out", "state"))
+    send = lambda text: publish(spark.createDataFrame([(text,)], "value string"), "posts", path=topic)
+
+    def run():
+        jobs.drain(jobs.quarantine_stream(spark, topic, state, out, trigger=jobs.DRAIN_TRIGGER, start="latest"))
+        return sorted(r.value for r in spark.read.parquet(out).collect())
+
+    send("before the first start")
+    assert run() == []
+    send("while it was down")
+    assert run() == ["while it was down"]
+    send("later")
+    assert run() == ["later", "while it was down"]
+
+
+@pytest.mark.parametrize("partitions", [None, 3])
+def test_offsets_go_on_after_each_publish(spark, tmp_path, partitions):
+    topic = str(tmp_path / "topic")
+    for size in (10, 1, 7):
+        values = spark.range(size).repartition(2).select(F.col("id").cast("string").alias("value"))
+        publish(values, "posts", path=topic, partitions=partitions)
+    stored = read_topic(spark, topic)
+    assert stored.count() == 18
+    spans = stored.groupBy("partition").agg(F.min("offset").alias("first"), F.max("offset").alias("last"),
+                                            F.countDistinct("offset").alias("own"), F.count("*").alias("n")).collect()
+    assert all(r["first"] == 0 and r["last"] + 1 == r["own"] == r["n"] for r in spans)
+
+
 def test_quarantine_keeps_the_raw_values(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     jobs.drain(jobs.quarantine_stream(spark, table_path(sf001, "post_messages"), str(tmp_path / "state"), out,
