@@ -124,6 +124,8 @@ def compare_cell(cell: pa.Table) -> pa.Table:
         here = np.concatenate([_first_meeting(c[a[i:i + 50_000]], c[b[i:i + 50_000]]) == bucket[own[0]]
                                for i in range(0, len(a), 50_000)])
         a, b = a[here], b[here]
+        near[:] = False
+        near[a, b] = near[b, a] = True          # links join exactly the pairs that are counted
         count = np.bincount(a, copies[own[b]], len(own)) + np.bincount(b, copies[own[a]], len(own))
         some = np.flatnonzero(count)
         nodes += node[own[some]].tolist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 
 from forumlens.llm import embedding_dedup, main_text
 
@@ -83,3 +84,18 @@ def test_vectors_equal_brute_force(spark):
     assert len(found) == len(rows) and all(found[i].n_links <= true[i] for i in sound)
     assert sum(found[i].n_links for i in sound) >= 0.9 * sum(true.values())
     assert all(found[i].n_links == 0 and found[i].kept for i in (90, 91, 92, 93, 95)) and found[94].component_id == 0
+
+
+def test_vectors_that_only_probe_a_bucket_are_neither_counted_nor_linked():
+    """Counts and links come from the same pairs: here two near vectors meet in a third one's bucket."""
+    vectors, codes = [(1.0, 0.0), (1.0, 0.1), (0.0, 1.0)], [(1, 9, 2), (3, 9, 4), (9, 5, 6)]
+
+    def compared(codes):
+        cell = pa.table({"bucket": [9] * 3, "node": [1, 2, 3], "copies": [1] * 3, "block": [0] * 3, "low": [0] * 3,
+                         "high": [0] * 3, "vector": [np.array(v).tobytes() for v in vectors],
+                         "codes": [np.array(c).tobytes() for c in codes]})
+        return sorted(map(str, embedding_dedup.compare_cell(cell).to_pylist()))
+
+    assert compared(codes) == []
+    owned = compared([(9, 1, 2), *codes[1:]])
+    assert owned == sorted(str({"node": n, "other": o, "links": k}) for n, o, k in ((1, None, 1), (2, None, 1), (2, 1, 0)))
