@@ -18,10 +18,21 @@ def value_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(c.cast("string"))
 
 
-_MARKED_POSTS = "array<struct<topic string, author string, content variant, mark bigint>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def _only_object(text: Column, fields: str) -> tuple[Column, Column]:
+    """Whether a text is one JSON object, and its ``fields`` as a struct (null if it is not)."""
+    # The parser stops after the first value. Read as a list that must end with
+    # the text's own hash, a text with more than one value does not pass.
+    mark = F.xxhash64(text)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"mark":'), mark.cast("string"), F.lit("}]")),
+                         f"array<struct<{fields}, mark bigint>>", _STRICT)
+    is_object = F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & (F.size(parsed) == 2)
+                           & (F.get(parsed, F.lit(1))["mark"] == mark), F.lit(False))
+    return is_object, F.when(is_object, F.get(parsed, F.lit(0)))
+
+
 def decode_post_fields(text: Column) -> dict[str, Column]:
     """Decode JSON post text into topic, author, content and malformed.
 
@@ -30,14 +41,7 @@ def decode_post_fields(text: Column) -> dict[str, Column]:
     Array content is joined with one space. Of a repeated key the last value
     counts. Other keys (such as ``joinDate``) are ignored.
     """
-    # The parser stops after the first value. Read as a list that must end with
-    # the text's own hash, a text with more than one value does not pass.
-    mark = F.xxhash64(text)
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"mark":'), mark.cast("string"), F.lit("}]")),
-                         _MARKED_POSTS, _STRICT)
-    is_object = F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & (F.size(parsed) == 2)
-                           & (F.get(parsed, F.lit(1))["mark"] == mark), F.lit(False))
-    post = F.when(is_object, F.get(parsed, F.lit(0)))
+    is_object, post = _only_object(text, "topic string, author string, content variant")
     content = post["content"]
     return {
         "topic": post["topic"],
@@ -51,3 +55,9 @@ def decode_post_fields(text: Column) -> dict[str, Column]:
 def encode_json(*cols: str | Column) -> Column:
     """One JSON object per row from the given columns; null fields are left out."""
     return F.to_json(F.struct(*cols))
+
+
+def text_author(text: Column) -> Column:
+    """The author of a message that is one JSON object; null if it is missing or no string."""
+    author = _only_object(text, "author variant")[1]["author"]
+    return F.when(F.schema_of_variant(author) == "STRING", F.try_variant_get(author, "$", "string"))

@@ -26,6 +26,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forumlens.functions.messages import text_author, value_text
+from forumlens.operators.activity import SUMMARY_SCHEMA, hourly_summaries
 from forumlens.session import checkpoint_dir
 from forumlens.sources.messages import decode_posts, malformed_records, publish, read_topic, to_records
 from forumlens.streaming import windows
@@ -165,3 +167,20 @@ def quarantine_stream(spark: SparkSession, topic_path: str | None, checkpoint: s
     return (rejected.writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint).option("path", out_path)
             .trigger(**trigger).start())
+
+
+def author_summary_stream(spark: SparkSession, topic_path: str | None, checkpoint: str, out_path: str,
+                          trigger: dict = LIVE_TRIGGER, **source):
+    """Keep one small summary of the authors of each hour in the table at ``out_path``.
+
+    Every micro-batch adds its own summaries, late records to those of their hour;
+    ``operators.activity.active_in_spans`` merges them. The table can be read from the start on.
+    """
+    spark.createDataFrame([], SUMMARY_SCHEMA).write.mode("ignore").parquet(f"{out_path}/batch=-1")
+    posts = _records(spark, topic_path, checkpoint, **source).select(
+        F.col("timestamp").alias("ts"), text_author(value_text("value")).alias("author"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        hourly_summaries(batch).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    return _start(posts, "append", checkpoint, trigger, on_batch, "author_summaries")

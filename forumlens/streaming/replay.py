@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.plans.messages import newest_timestamp
+from forumlens.operators.activity import SUMMARY_SCHEMA, active_in_spans
 from forumlens.sources.messages import decode_posts, read_topic
 from forumlens.sources.tables import table_path
 from forumlens.streaming import jobs, windows
@@ -73,3 +74,11 @@ def console_sink(spark: SparkSession, base: str) -> DataFrame:
     jobs.drain(q)
     return windows.flatten_window(
         windows.sliding_counts(decode_posts(read_topic(spark, _topic(base))), "author"), "author")
+
+
+def active_authors(spark: SparkSession, base: str, spans: tuple[int, ...] = (1, 6, 24)) -> DataFrame:
+    """About how many authors post within spans of hours, from hourly summaries alone."""
+    run = jobs.run_folder(spark, "active-authors")
+    jobs.drain(jobs.author_summary_stream(spark, _topic(base), f"{run}/checkpoint", f"{run}/out",
+                                          trigger=jobs.DRAIN_TRIGGER))
+    return active_in_spans(spark.read.schema(SUMMARY_SCHEMA).parquet(f"{run}/out"), spans)
