@@ -248,6 +248,16 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     ``topic_star_edges``. An isolated author is its own component. Raises if
     ``max_rounds`` is reached before the rounds converge.
     """
+    labels = component_labels(edges, max_rounds)
+    return (vertices.join(labels.withColumnRenamed("u", "id"), "id", "left")
+            .select("author", "id", F.coalesce("component", "id").cast("long").alias("component")))
+
+
+def component_labels(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+    """``(u, component)`` for every vertex that has an edge ``(src, dst)``.
+
+    Vertices may be of any type that has an order; ``component`` is the smallest one connected to ``u``.
+    """
     # One round always runs (a star forest is its own fixed point), so the
     # input needs no separate check. Each half-round reads its input twice
     # (for the minimum and for the links), so each is materialised once.
@@ -258,10 +268,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
         current = _star_round(current)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = both_directions(current).groupBy("u").agg(
+    return both_directions(current).groupBy("u").agg(
         F.least(F.col("u"), F.min("v")).alias("component"))
-    return (vertices.join(labels.withColumnRenamed("u", "id"), "id", "left")
-            .select("author", "id", F.coalesce("component", "id").cast("long").alias("component")))
 
 
 def community_sizes(components: DataFrame) -> DataFrame:
