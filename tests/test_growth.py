@@ -20,8 +20,8 @@ def communities(posts: list[tuple]) -> set[frozenset]:
 
 def grouped(labels) -> set[frozenset]:
     out: dict[str, set] = {}
-    for row in labels.collect():
-        out.setdefault(row.community, set()).add(row.author)
+    for row in labels.where("kind = 'author'").collect():
+        out.setdefault(row.community, set()).add(row.name)
     return {frozenset(s) for s in out.values()}
 
 
@@ -36,12 +36,18 @@ def test_portions_equal_one_run(spark, tmp_path):
         now = run_community_update(df, str(tmp_path / str(i)), folder)
         folder = str(tmp_path / str(i))
         expected = communities(posts[:start + 21])
-        assert grouped(now.authors) == grouped(spark.read.parquet(f"{folder}/authors")) == expected
-        assert now.topics.count() == len({t for t, _ in posts[:start + 21]})
+        assert grouped(now) == grouped(spark.read.parquet(folder)) == expected
+        assert now.where("kind = 'topic'").count() == len({t for t, _ in posts[:start + 21]})
         assert tuple(community_totals(now).first()) == (
             sum(map(len, expected)), len(expected), max(map(len, expected)))
 
 
+def test_many_links_give_the_same_communities(spark):
+    posts = [(f"t{i % 9}", f"a{i * 7 % 24}") for i in range(30)]
+    df = spark.createDataFrame(posts, "topic string, author string")
+    assert grouped(add_posts(no_communities(spark), df, one_task_links=0)) == communities(posts)
+
+
 def test_no_posts(spark):
     empty = add_posts(no_communities(spark), spark.createDataFrame([], "topic string, author string"))
     assert tuple(community_totals(empty).first()) == (0, 0, 0)
