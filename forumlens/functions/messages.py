@@ -34,18 +34,19 @@ def _only_object(text: Column, fields: str) -> tuple[Column, Column]:
 
 
 def decode_post_fields(text: Column) -> dict[str, Column]:
-    """Decode JSON post text into topic, author, content and malformed.
+    """Decode JSON post text into topic, author, joinDate, content and malformed.
 
     A value that is null, empty, truncated, followed by anything but white
     space, or not a JSON object gives null fields and ``malformed`` true.
     Array content is joined with one space. Of a repeated key the last value
-    counts. Other keys (such as ``joinDate``) are ignored.
+    counts. Other keys are ignored.
     """
-    is_object, post = _only_object(text, "topic string, author string, content variant")
+    is_object, post = _only_object(text, "topic string, author string, joinDate string, content variant")
     content = post["content"]
     return {
         "topic": post["topic"],
         "author": post["author"],
+        "joinDate": post["joinDate"],
         "content": F.coalesce(F.array_join(F.try_variant_get(content, "$", "array<string>"), " "),
                               F.try_variant_get(content, "$", "string")),
         "malformed": ~is_object,

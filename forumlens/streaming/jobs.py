@@ -30,7 +30,7 @@ from forumlens.functions.messages import text_author, value_text
 from forumlens.operators.activity import SUMMARY_SCHEMA, hourly_summaries
 from forumlens.session import checkpoint_dir
 from forumlens.sources.messages import decode_posts, malformed_records, publish, read_topic, to_records
-from forumlens.streaming import windows
+from forumlens.streaming import landing, windows
 
 LIVE_TRIGGER = {"processingTime": "60 seconds"}
 DRAIN_TRIGGER = {"availableNow": True}
@@ -84,8 +84,9 @@ def leaderboard_stream(spark: SparkSession, topic_path: str | None, checkpoint:
                        result_servers: str | None = None, result_topic: str = "leaderboard", **source):
     """Top ``k`` authors of the newest closed windows, re-emitted every trigger.
 
-    Counts are kept in complete mode (late records always count). Each
-    micro-batch ranks the whole count table, overwrites the board table and
+    Late records always count. Each micro-batch gets only the counts that it
+    changed and merges them into the best rows of each window
+    (``windows.merge_boards``), kept beside the checkpoint. It then overwrites the board table and
     publishes the board rows, one JSON message each, to the result topic: the
     stored one at ``result_topic_path``, or ``result_topic`` on the Kafka
     brokers ``result_servers``, where a replayed batch is sent again.
@@ -96,7 +97,10 @@ def leaderboard_stream(spark: SparkSession, topic_path: str | None, checkpoint:
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         clock = F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
-        board = windows.top_closed(batch, "author", clock, k).persist()
+        kept = f"{checkpoint.rstrip('/')}-boards"
+        before = None if batch_id == 0 else spark.read.parquet(f"{kept}/batch={batch_id - 1}")
+        windows.merge_boards(before, batch, "author", clock, k).write.mode("overwrite").parquet(f"{kept}/batch={batch_id}")
+        board = windows.top_closed(spark.read.parquet(f"{kept}/batch={batch_id}"), "author", clock, k).persist()
         board.select("window", "author", "count", "start", "end", "now").write.mode(
             "overwrite").parquet(board_path)
         if result_topic_path is not None:
@@ -107,7 +111,7 @@ def leaderboard_stream(spark: SparkSession, topic_path: str | None, checkpoint:
             publish(windows.board_json(board).orderBy("rank"), result_topic, servers=result_servers)
         board.unpersist()
 
-    return _start(counts, "complete", checkpoint, trigger, on_batch, "leaderboard")
+    return _start(counts, "update", checkpoint, trigger, on_batch, "leaderboard")
 
 
 def console_top_stream(spark: SparkSession, topic_path: str | None, checkpoint: str, key: str = "author",
@@ -184,3 +188,19 @@ def author_summary_stream(spark: SparkSession, topic_path: str | None, checkpoin
         hourly_summaries(batch).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     return _start(posts, "append", checkpoint, trigger, on_batch, "author_summaries")
+
+
+def post_store_stream(spark: SparkSession, topic_path: str | None, checkpoint: str, store_path: str,
+                      rejected_path: str, trigger: dict = LIVE_TRIGGER, **source):
+    """Append every published post once to the table at ``store_path``, however late it arrives.
+
+    Records that are not one JSON object go with their raw value to the table at ``rejected_path``;
+    repeated deliveries go nowhere. Both tables can be read from the start on.
+    """
+    landing.start_table(spark, landing.POST_STREAM_SCHEMA, f"{store_path}/batch=-1")
+    landing.start_table(spark, landing.REJECTED_SCHEMA, f"{rejected_path}/batch=-1")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        landing.land_batch(batch, batch_id, store_path, rejected_path, f"{checkpoint.rstrip('/')}-taken")
+
+    return _start(_records(spark, topic_path, checkpoint, **source), "append", checkpoint, trigger, on_batch, "post_store")

@@ -15,7 +15,7 @@ from forumlens.plans.messages import newest_timestamp
 from forumlens.operators.activity import SUMMARY_SCHEMA, active_in_spans
 from forumlens.sources.messages import decode_posts, read_topic
 from forumlens.sources.tables import table_path
-from forumlens.streaming import jobs, windows
+from forumlens.streaming import jobs, landing, windows
 
 
 def _topic(base: str) -> str:
@@ -82,3 +82,11 @@ def active_authors(spark: SparkSession, base: str, spans: tuple[int, ...] = (1,
     jobs.drain(jobs.author_summary_stream(spark, _topic(base), f"{run}/checkpoint", f"{run}/out",
                                           trigger=jobs.DRAIN_TRIGGER))
     return active_in_spans(spark.read.schema(SUMMARY_SCHEMA).parquet(f"{run}/out"), spans)
+
+
+def store_post_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The post table after the whole topic was landed: every published post once."""
+    run = jobs.run_folder(spark, "post-store")
+    jobs.drain(jobs.post_store_stream(spark, _topic(base), f"{run}/checkpoint", f"{run}/store", f"{run}/rejected",
+                                      trigger=jobs.DRAIN_TRIGGER))
+    return spark.read.schema(landing.POST_STREAM_SCHEMA).parquet(f"{run}/store")

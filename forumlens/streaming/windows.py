@@ -101,6 +101,25 @@ def top_closed(counts: DataFrame, key: str, now, k: int = BOARD_SIZE) -> DataFra
     return _ranked(closed_windows(counts, now), order, k)
 
 
+def merge_boards(boards: DataFrame | None, changed: DataFrame, key: str, now, k: int = BOARD_SIZE) -> DataFrame:
+    """``(window, key, count)``: the best ``k`` rows of each window that ``top_closed`` may still need.
+
+    ``boards`` is the previous result (None at first) and ``changed`` holds the new counts of all keys that have
+    changed since. Counts only grow, so a key that was not among the best and has not changed cannot enter. Of
+    the windows closed at ``now`` the newest ``k`` stay, since each fills at least one row of a board; ``now``
+    must not go back from one call to the next.
+    """
+    rows = changed.select("window", key, "count")
+    if boards is not None:
+        new = rows.select(F.col("window").alias("_w"), F.col(key).alias("_k"))
+        same = (F.col("window") == F.col("_w")) & F.col(key).eqNullSafe(F.col("_k"))
+        rows = boards.select("window", key, "count").join(new, same, "left_anti").unionByName(rows)
+    best = top_per_window(rows, key, k).drop("rank")
+    closed = F.col("window.end") < _now(now)
+    newest = best.where(closed).select("window").distinct().orderBy(F.desc("window.start")).limit(k)
+    return best.where(~closed).unionByName(best.join(F.broadcast(newest), "window", "left_semi"))
+
+
 def top_per_window(counts: DataFrame, key: str, k: int = BOARD_SIZE) -> DataFrame:
     """The top ``k`` keys of every window, ranked inside the window."""
     w = Window.partitionBy("window").orderBy(F.desc("count"), F.asc_nulls_last(key))
