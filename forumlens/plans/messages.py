@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.functions import text
+from forumlens.operators import words
 from forumlens.sources import messages as msg
-from forumlens.sources.tables import table_path
+from forumlens.sources.tables import scan_stop_words, table_path
 from forumlens.streaming import windows
 
 
@@ -119,3 +120,16 @@ def malformed_messages(spark: SparkSession, base: str) -> DataFrame:
     """The quarantine of records that are not JSON objects: ``(partition,
     offset, ts, value)`` with the raw value as text (null stays null)."""
     return msg.malformed_records(_records(spark, base))
+
+
+def rising_words(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """Per hour of the post topic, the words most over-represented against all earlier hours.
+
+    Repeated deliveries, records of one partition with equal value and timestamp, count once.
+    """
+    records = _records(spark, base)
+    once = (records.groupBy("partition", "timestamp", F.sha2("value", 256).alias("digest"))
+            .agg(F.min("offset").alias("offset")).select("partition", "offset"))
+    posts = msg.decode_posts(records).join(once, ["partition", "offset"], "left_semi")
+    return words.rising_words(posts.select(F.date_trunc("hour", "ts").alias("hour"), "content"),
+                              scan_stop_words(spark, base), k)

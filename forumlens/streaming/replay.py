@@ -89,4 +89,4 @@ def store_post_stream(spark: SparkSession, base: str) -> DataFrame:
     run = jobs.run_folder(spark, "post-store")
     jobs.drain(jobs.post_store_stream(spark, _topic(base), f"{run}/checkpoint", f"{run}/store", f"{run}/rejected",
                                       trigger=jobs.DRAIN_TRIGGER))
-    return spark.read.schema(landing.POST_STREAM_SCHEMA).parquet(f"{run}/store")
+    return spark.read.schema(landing.POST_STREAM_SCHEMA).parquet(f"{run}/store").drop("batch")
