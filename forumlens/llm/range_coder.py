@@ -111,10 +111,15 @@ class _Range:
 
 
 def encode_blocks(ids: np.ndarray) -> list[bytes]:
-    """Code a run of ids in blocks of ``BLOCK_IDS``; the last one may be shorter."""
+    """Code a run of ids in blocks of ``BLOCK_IDS``; the last one may be shorter.
+
+    Raises ``ValueError`` for an id of 65,536 or more, which the blocks cannot hold.
+    """
     count = -(-len(ids) // BLOCK_IDS)
     if not count:
         return []
+    if int(ids.max()) >> 16:
+        raise ValueError(f"token id {int(ids.max())} does not fit the 16 bits of a block")
     steps = min(len(ids), BLOCK_IDS)
     table = np.zeros(count * steps, np.int32)
     table[:len(ids)] = ids

@@ -96,6 +96,9 @@ def test_blocks_of_ids_come_back_and_damage_shows():
     broken = blocks[0][:40] + bytes([blocks[0][40] ^ 255]) + blocks[0][41:]
     with pytest.raises(ValueError):
         range_coder.decode_blocks([broken, blocks[1]])
+    assert range_coder.decode_blocks(range_coder.encode_blocks(np.array([65535, 3], "<u4"))).tolist() == [65535, 3]
+    with pytest.raises(ValueError, match="65536"):
+        range_coder.encode_blocks(np.array([5, 65536, 7], "<u4"))
 
 
 @needs_vocabulary
