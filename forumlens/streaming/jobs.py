@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from forumlens.functions.messages import text_author, value_text
 from forumlens.operators.activity import SUMMARY_SCHEMA, hourly_summaries
 from forumlens.session import checkpoint_dir
+from forumlens.sources.console import print_table
 from forumlens.sources.messages import decode_posts, malformed_records, publish, read_topic, to_records
 from forumlens.streaming import landing, windows
 
@@ -138,15 +139,17 @@ def console_top_stream(spark: SparkSession, topic_path: str | None, checkpoint:
 
 
 def console_sink(df: DataFrame, checkpoint: str, mode: str = "complete",
-                 trigger: dict = LIVE_TRIGGER, rows: int = 2**31 - 1):
-    """Print the whole streaming result, untruncated, on every trigger.
+                 trigger: dict = LIVE_TRIGGER, rows: int | None = None):
+    """Print the whole streaming result (or its first ``rows``), untruncated, on every trigger.
 
-    The console sink gathers what it prints on the driver; it is meant for
-    watching small results, such as a leaderboard, not for large tables.
+    Results of any size can be printed: they reach the console one part after another
+    (``sources.console``), never as a whole.
     """
-    return (df.writeStream.format("console").outputMode(mode)
-            .option("truncate", "false").option("numRows", rows)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        print_table(batch if rows is None else batch.limit(rows))
+
+    return _start(df, mode, checkpoint, trigger, on_batch)
 
 
 def watermarked_author_counts(spark: SparkSession, topic_path: str | None, checkpoint: str,
