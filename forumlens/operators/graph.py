@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forumlens.operators.graph_blocks import meeting_pairs, triangle_corners
+from forumlens.operators.graph_blocks import meeting_pairs, pack, triangle_corners, unpack
 from forumlens.operators.posts import distinct_authors, topic_members
 from forumlens.session import cut_lineage, cut_lineage_counted
 
@@ -84,23 +84,31 @@ def canonical_edges(members_with_ids: DataFrame, block_members: int = BLOCK_MEMB
     """Undirected edges ``(src, dst)``, larger id first, once each, no self-loops.
 
     ``members_with_ids`` holds distinct ``(topic, id)`` rows. Each goes to one task per block of
-    authors; there are as many blocks as keep a block near ``block_members`` rows and every core busy.
+    authors, packed with the others of its block; there are as many blocks as keep a block near
+    ``block_members`` rows and every core busy.
     """
     cores = members_with_ids.sparkSession.sparkContext.defaultParallelism
-    members, rows = cut_lineage_counted(members_with_ids.select(F.md5("topic").alias("topic"), "id"))
+    topics = dense_ids(members_with_ids, "topic", "number")
+    members, rows = cut_lineage_counted(members_with_ids.join(topics, "topic").select("number", "id"))
     blocks = max(-(-rows // block_members), round((2 * cores) ** 0.5))
-    own, other = F.pmod("id", F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    spread = (members.select("topic", "id", own.alias("own"), other.alias("other"))
-              .select("topic", "id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
 
-    def pairs(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(tables))
+    def packed(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
-        topics = table["topic"].combine_chunks().dictionary_encode().indices.to_numpy()
-        low = ids % blocks == table["low"][0].as_py()
-        high = ids % blocks == table["high"][0].as_py()
-        for a, b in meeting_pairs(ids[low], topics[low], ids[high], topics[high]):
-            if low.all():                   # a block with itself has each pair in both directions
+        return pa.table({"own": [int(ids[0] % blocks)], "size": [len(ids)], "packed": [pack(table["number"].to_numpy(), ids)]})
+
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    spread = (members.withColumn("own", F.pmod("id", F.lit(blocks))).groupBy("own")
+              .applyInArrow(packed, "own long, size long, packed binary").withColumn("other", other)
+              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+
+    def pairs(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in tables for row in batch.to_pylist()]
+        itself = rows[0]["low"] == rows[0]["high"]
+        if len(rows) == 1 and not itself:   # the other block is empty
+            return
+        (topics, ids), (other_topics, others) = (unpack(row["packed"], row["size"]) for row in (rows[0], rows[-1]))
+        for a, b in meeting_pairs(ids, topics, others, other_topics):
+            if itself:                      # each pair comes in both directions
                 a, b = a[a > b], b[a > b]
             yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["src", "dst"])
 
