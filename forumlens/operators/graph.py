@@ -317,21 +317,31 @@ def triangle_corners_by_colour(edges: DataFrame) -> DataFrame:
 
     Vertices have one of ``k`` colours. A task per choice of three colours (repeats allowed) gets
     the edges between them, so an edge goes to ``k`` tasks and a task holds about ``6 / k**2`` of all.
+    Edges travel packed, all those between two colours in one row.
     """
     edges, m = cut_lineage_counted(edges.select("src", "dst"))
     cores = edges.sparkSession.sparkContext.defaultParallelism
     k = max(1, math.ceil((6 * m / TASK_EDGES) ** 0.5))
     while k * (k + 1) * (k + 2) // 6 < cores:
         k += 1
-    third = F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
-    colours = F.array_sort(F.array(F.pmod("src", F.lit(k)), F.pmod("dst", F.lit(k)), F.col("third").cast("long")))
-    spread = (edges.select("src", "dst", third.alias("third")).withColumn("colours", colours)
-              .select("src", "dst", (F.col("colours")[0] != F.col("colours")[2]).alias("several"),
+
+    def packed(table: pa.Table) -> pa.Table:
+        src, dst = table["src"].to_numpy(), table["dst"].to_numpy()
+        return pa.table({"a": [int(src[0] % k)], "b": [int(dst[0] % k)], "size": [len(src)],
+                         "packed": [pack(src // k, dst // k)]})
+
+    colours = F.array_sort(F.array("a", "b", "third"))
+    blocks = (edges.withColumn("a", F.pmod("src", F.lit(k))).withColumn("b", F.pmod("dst", F.lit(k)))
+              .groupBy("a", "b").applyInArrow(packed, "a long, b long, size long, packed binary"))
+    spread = (blocks.withColumn("third", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(k - 1).cast("long"))))
+              .withColumn("colours", colours)
+              .select("a", "b", "size", "packed", (F.col("colours")[0] != F.col("colours")[2]).alias("several"),
                       (F.col("colours")[0] * k * k + F.col("colours")[1] * k + F.col("colours")[2]).alias("task")))
 
     def count(table: pa.Table) -> pa.Table:
-        found = triangle_corners(table["src"].to_numpy(), table["dst"].to_numpy(), k, table["several"][0].as_py())
-        return pa.table(found, names=["id", "count"])
+        src, dst = np.concatenate([unpack(row["packed"], row["size"]) * k + [[row["a"]], [row["b"]]]
+                                   for row in table.to_pylist()], axis=1)
+        return pa.table(triangle_corners(src, dst, k, table["several"][0].as_py()), names=["id", "count"])
 
     return (spread.repartition(k * (k + 1) * (k + 2) // 6, "task").groupBy("task")
             .applyInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count")))
