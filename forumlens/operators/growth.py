@@ -36,7 +36,9 @@ def add_posts(labels: DataFrame, posts: DataFrame, one_task_links: int = ONE_TAS
     components of all posts so far, in whatever order and portions they came.
     """
     def held(kind: str, column: str) -> DataFrame:
-        return labels.where(F.col("kind") == kind).select(F.col("name").alias(kind), F.col("community").alias(column))
+        # Sorted and merged: sending all labels through the driver with each update would add up.
+        return (labels.where(F.col("kind") == kind)
+                .select(F.col("name").alias(kind), F.col("community").alias(column)).hint("merge"))
 
     pairs = posts.select("topic", "author").where("topic IS NOT NULL AND author IS NOT NULL").distinct()
     # A new author starts as a community of one, under the author's own name.
@@ -46,7 +48,7 @@ def add_posts(labels: DataFrame, posts: DataFrame, one_task_links: int = ONE_TAS
     hubs = (found.groupBy("topic").agg(F.max("held").alias("held"), F.min("label").alias("least"))
             .select("topic", "held", F.coalesce("held", "least").alias("hub")))
     links, count = cut_lineage_counted(
-        found.join(hubs.select("topic", "hub"), "topic").where("label <> hub")
+        found.join(hubs.select("topic", "hub").hint("merge"), "topic").where("label <> hub")
         .select(F.greatest("label", "hub").alias("src"), F.least("label", "hub").alias("dst")).distinct())
     new_authors = found.where("own IS NULL").select(F.lit("author").alias("kind"), F.col("author").alias("name"),
                                                     F.col("label").alias("community")).distinct()

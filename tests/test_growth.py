@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from forumlens.operators import growth
 from forumlens.operators.growth import add_posts, community_totals, no_communities
 from forumlens.plans.growth import community_growth, run_community_update
 from forumlens.sources.tables import table_path
@@ -61,3 +62,17 @@ def test_growth_by_hour(spark, tmp_path):
                           "joinDate string, content string").write.parquet(table_path(str(tmp_path), "post_store"))
     got = [(int(r.hour.timestamp()) // 3600, *r[1:]) for r in community_growth(spark, str(tmp_path)).orderBy("hour").collect()]
     assert got == [(10, 3, 3, 3, 1, 0), (12, 1, 4, 3, 2, 1), (13, 0, 4, 3, 2, 0)]
+
+
+def test_labels_do_not_pass_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def written(df, write=growth.cut_lineage):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(growth, "cut_lineage", written)
+    first = add_posts(no_communities(spark), spark.createDataFrame([("t", "a"), ("t", "b")], "topic string, author string"))
+    plans.clear()
+    add_posts(first, spark.createDataFrame([("t", "c"), ("u", "a")], "topic string, author string"))
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
