@@ -140,3 +140,40 @@ def test_blocks_in_small_steps(monkeypatch):
     ids, topics = np.array(rows).T
     pairs = [(int(x), int(y)) for a, b in graph_blocks.meeting_pairs(ids, topics, ids, topics) for x, y in zip(a, b)]
     assert sorted(pairs) == sorted({(a, b) for a, t in rows for b, u in rows if t == u})
+
+
+def test_packed_pairs_come_back_sorted_and_small():
+    rng = np.random.default_rng(3)
+    pairs = np.unique(rng.integers(0, 3000, (200_000, 2)), axis=0)
+    mixed = rng.permutation(pairs)
+    packed = graph_blocks.pack(mixed[:, 0], mixed[:, 1])
+    assert (graph_blocks.unpack(packed, len(pairs)).T == pairs).all()
+    assert len(packed) < 2 * len(pairs)
+    far = np.array([[-5, 2**40], [7, -2**50]])
+    assert (graph_blocks.unpack(graph_blocks.pack(*far.T), 2).T == far).all()
+
+
+@pytest.mark.parametrize("size", [3, 1000])
+def test_triangles_in_small_steps(monkeypatch, size):
+    monkeypatch.setattr(graph_blocks, "STEP", size)
+    monkeypatch.setattr(graph_blocks, "MARKS", 4 * size)
+    n = 12
+    src, dst = np.array([(a, b) for a in range(n) for b in range(a)]).T
+    vertex, counts = graph_blocks.triangle_corners(src, dst, 1, False)
+    assert sorted(vertex) == list(range(n)) and set(counts) == {(n - 1) * (n - 2) // 2}
+
+
+def test_edges_travel_to_the_triangle_tasks_in_packed_rows(spark, monkeypatch):
+    sent = []
+    frame = type(spark.range(1))
+    deal = frame.repartition
+
+    def repartition(df, *how):
+        if "packed" in df.columns:
+            sent.append(df.count())
+        return deal(df, *how)
+
+    monkeypatch.setattr(frame, "repartition", repartition)
+    edges = spark.createDataFrame([(a, b) for a in range(60) for b in range(a)], "src long, dst long")
+    assert graph.triangle_total(edges).first()[0] == 60 * 59 * 58 // 6
+    assert sent and sent[0] < edges.count()
