@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from forumlens.operators import crawl, pages
 
@@ -180,3 +181,18 @@ def test_reachability_of_random_links(spark, seed):
     got = crawl.reachable_pages(spark.createDataFrame(sorted(links), "url string, target string"),
                                 spark.createDataFrame([(s,) for s in seeds], "url string"), compact_every=2)
     assert sorted(map(tuple, got.collect())) == sorted(want.items())
+
+
+def test_memory_does_not_grow_with_the_pages_of_a_task(spark):
+    # Each page gives 100 KB of text; the record also holds the memory of the Python task at that moment.
+    def emit(page_id, url, doc):
+        with open("/proc/self/statm", encoding="ascii") as fh:
+            return [(page_id, int(fh.read().split()[1]) * 4096, "x" * 100_000)]
+
+    stored = spark.range(4000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.lit(200).alias("status"),
+                                      F.lit("<p>a</p>").alias("html"))
+    held = (pages._map_pages(stored, emit, "page_id long, held long, content string")
+            .groupBy(F.spark_partition_id()).agg(F.count("content").alias("n"), (F.max("held") - F.min("held")).alias("grown")))
+    parts = held.collect()
+    assert sum(p.n for p in parts) == 4000
+    assert max(p.grown for p in parts) < 60e6
