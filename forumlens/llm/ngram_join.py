@@ -12,13 +12,16 @@ inside both prefixes of that length, so no link is lost.
 Groups of copies are never expanded into pairs. Documents with equal sets are one node.
 The head of a posting list is the node that shares most of its prefix. The first round
 compares each node only with the heads of its lists and joins what it confirms into
-components. Nodes with the same main head form a family; families that still lie in several
-components are compared block by block, which returns links rather than pairs. Only nodes of
-different families and components that meet in a posting list are compared as pairs.
+components. Nodes whose lists have mostly the same heads form a family; families that still
+lie in several components are compared block by block, which returns links rather than pairs.
+Only nodes of different families and components that meet in a posting list are compared as
+pairs, and only if both have enough lists: sets of similar size that link share a good part of
+their prefixes, so a node with a few common shingles never meets the many others that hold them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,6 +48,8 @@ MAX_MATCHES = 4
 BROADCAST_IDS = 4_000_000
 #: A node belongs to a head's family if they meet in lists for this part of its set.
 FAMILY_PERCENT = 5
+#: Sizes that differ by less than this factor fall into one class when nodes meet.
+SIZE_STEP = 1.05
 #: Nodes compared at once inside a family, and the shingles of a step.
 BLOCK_NODES = 512
 BLOCK_COLUMNS = 4096
@@ -159,6 +164,57 @@ def _sizes_allow(a: str, b: str):
     return ((F.least(a, b).cast("long") * 100) >= F.greatest(a, b).cast("long") * THRESHOLD_PERCENT)
 
 
+def main_families(headed: DataFrame, families: DataFrame) -> DataFrame:
+    """``(node, family)``: the family whose heads lead most of a node's lists.
+
+    ``headed`` counts the ``lists`` of each ``(node, head)``. The lists of a large group may have many
+    heads; counted one by one, none of them would lead enough lists of a node that belongs to the group.
+    """
+    own = families.select(F.col("node").alias("head"), "family")
+    return (headed.join(own, "head", "left").groupBy("node", F.coalesce("family", "head").alias("family"))
+            .agg(F.sum("lists").alias("lists"), F.first("n").alias("n"))
+            .where(F.col("lists") * 100 >= F.col("n") * FAMILY_PERCENT)
+            .groupBy("node").agg(F.max(F.struct("lists", "family"))["family"].alias("family")))
+
+
+def _size_class(size):
+    return F.floor(F.log(size.cast("double")) / math.log(SIZE_STEP)).cast("int")
+
+
+def _lists_suffice(lists, large, small):
+    """Whether sets of these sizes can link if their prefixes share ``lists`` shingles at most.
+
+    They need ``T / (100 + T)`` of both sizes in common. What lies behind a prefix adds less than
+    ``T / 100`` of the larger size, so the prefixes must share the rest. 1 is left for rounding.
+    """
+    t = THRESHOLD_PERCENT
+    return lists + 1 > (large + small) * (t / (100 + t)) - large * (t / 100)
+
+
+def meeting_pairs(rows: DataFrame) -> DataFrame:
+    """Pairs of rows of ``(shingle, node, n, lists, family, component, ...)`` that share a shingle and may link.
+
+    They are of different families and components; the columns of the smaller set end in ``_b``.
+    Each row is dealt to the size classes in which its node has enough lists for a link, once as
+    the larger and once as the smaller set, and meets only rows dealt there.
+    """
+    n, least, most = F.col("n"), F.col("n") * THRESHOLD_PERCENT / 100, F.col("n") * 100 / THRESHOLD_PERCENT
+    edge = lambda size_class: F.pow(F.lit(SIZE_STEP), size_class)
+    larger = (rows.withColumn("large", _size_class(n))
+              .withColumn("small", F.explode(F.filter(
+                  F.sequence(_size_class(least), _size_class(n)),
+                  lambda c: _lists_suffice(F.col("lists"), n, F.greatest(least, edge(c)))))))
+    smaller = (rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "shingle"],
+                           _size_class(n).alias("small"),
+                           F.explode(F.filter(
+                               F.sequence(_size_class(n), _size_class(most)),
+                               lambda c: _lists_suffice(F.col("lists"), F.least(most, edge(c + 1)), n))).alias("large")))
+    return (larger.join(smaller, ["shingle", "large", "small"])
+            .where(((n > F.col("n_b")) | ((n == F.col("n_b")) & (F.col("node") > F.col("node_b"))))
+                   & (F.col("component") != F.col("component_b")) & (F.col("family") != F.col("family_b"))
+                   & _sizes_allow("n", "n_b") & _lists_suffice(F.least("lists", "lists_b"), n, F.col("n_b"))))
+
+
 def node_sets(nodes: DataFrame, docs: DataFrame, summary: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(node, shingles)``: the whole shingle set of each node, from one of its documents."""
     wanted = cut_lineage(summary.where("n_shingles IS NOT NULL").join(nodes, "node")
@@ -273,21 +329,22 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                       .dropDuplicates(["shingle", "node"]))
 
     # An original shares more of its prefix than its edited copies do, so it heads its lists.
-    shares = met.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("share"))
-    heads = cut_lineage(met.join(shares, "node")
-                        .withColumn("head", F.max(F.struct("share", "node", "n")).over(lists))
-                        .groupBy("node", F.col("head.node").alias("head"))
-                        .agg(F.first("n").alias("n"), F.first("head.n").alias("n_head"),
-                             F.count(F.lit(1)).alias("lists"))
-                        .where(F.col("lists") * 100 >= F.col("n") * FAMILY_PERCENT))
+    shares = met.groupBy("node").agg((F.count(F.lit(1)) / F.first("n")).alias("share"),
+                                     F.count(F.lit(1)).cast("int").alias("lists"))
+    headed = cut_lineage(met.join(shares.drop("lists"), "node")
+                         .withColumn("head", F.max(F.struct("share", "node", "n")).over(lists))
+                         .groupBy("node", F.col("head.node").alias("head"))
+                         .agg(F.first("n").alias("n"), F.first("head.n").alias("n_head"),
+                              F.count(F.lit(1)).alias("lists")))
+    heads = headed.where(F.col("lists") * 100 >= F.col("n") * FAMILY_PERCENT)
     stars = cut_lineage(heads.where((F.col("node") != F.col("head")) & _sizes_allow("n", "n_head"))
                         .select(F.greatest("node", "head").alias("src"), F.least("node", "head").alias("dst")).distinct())
     near = confirm(stars, node_sets(_ends(stars), docs, summary, id_col, text_col))
     labels = _labels(spark, near)
 
-    families = heads.groupBy("node").agg(F.max(F.struct("lists", "head"))["head"].alias("family"))
-    placed = cut_lineage(shares.select("node").join(families, "node", "left").join(labels, "node", "left")
-                         .select("node", F.coalesce("family", "node").alias("family"),
+    families = main_families(headed, heads.groupBy("node").agg(F.max(F.struct("lists", "head"))["head"].alias("family")))
+    placed = cut_lineage(shares.select("node", "lists").join(families, "node", "left").join(labels, "node", "left")
+                         .select("node", "lists", F.coalesce("family", "node").alias("family"),
                                  F.coalesce("component", "node").alias("component")))
     parted = placed.groupBy("family").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     dense = cut_lineage(placed.join(parted.where("low <> high"), "family").select("node", "family"))
@@ -297,15 +354,12 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
                                .withColumn("low", F.min("component").over(lists))
                                .withColumn("high", F.max("component").over(lists))
                                .where("low <> high").drop("low", "high"))
-    other = lists_parted.select("shingle", *[F.col(c).alias(f"{c}_b") for c in lists_parted.columns if c != "shingle"])
     least = F.least("matches", "matches_b")
     # Shingles behind a prefix can only match from its end on, so what is shared before bounds the whole.
     behind = lambda n, matches: F.ceil(F.col(n) * THRESHOLD_PERCENT / 100) - F.col(matches)
     crossing = cut_lineage(
-        lists_parted.join(other, "shingle")
-        .where((F.col("node") > F.col("node_b")) & (F.col("component") != F.col("component_b"))
-               & (F.col("family") != F.col("family_b")) & _sizes_allow("n", "n_b"))
-        .groupBy(F.col("node").alias("src"), F.col("node_b").alias("dst"))
+        meeting_pairs(lists_parted)
+        .groupBy(F.greatest("node", "node_b").alias("src"), F.least("node", "node_b").alias("dst"))
         .agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.greatest("level", "level_b") <= least).alias("met"),
              F.first(least).alias("least"), F.first(F.col("n").cast("long") + F.col("n_b")).alias("total"),
              F.first(F.greatest(behind("n", "matches"), behind("n_b", "matches_b"))).alias("behind"))

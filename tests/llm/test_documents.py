@@ -65,6 +65,26 @@ def test_a_short_text_alone_has_one_shingle(spark, text):
     assert [tuple(r) for r in ngram_join.near_duplicate_components(rows).collect()] == [(7, 1, 7)]
 
 
+def test_sets_with_few_common_shingles_do_not_meet_a_large_group(spark):
+    """Sets of 100 shingles link only if their prefixes share about ten."""
+    group = [(1, node, 100, 20, 0, node) for node in range(40)]
+    few = [(1, node, 100, 2, node, node) for node in range(100, 140)]
+    smaller = [(1, 200, 76, 2, 200, 200)]               # three quarters of the size: two may be enough
+    rows = spark.createDataFrame([*group, *few, *smaller, (1, 300, 100, 20, 300, 300)],
+                                 "shingle long, node long, n int, lists int, family long, component long")
+    met = sorted((r.node, r.node_b) for r in ngram_join.meeting_pairs(rows).collect())
+    assert met == sorted([(300, node) for node in range(40)]
+                         + [(node, 200) for node in [*range(40), *range(100, 140), 300]])
+
+
+def test_a_node_joins_the_family_that_leads_its_lists_through_several_heads(spark):
+    headed = spark.createDataFrame([(1, 1, 100, 30), (2, 1, 100, 30), (3, 1, 100, 4), (3, 2, 100, 4), (4, 2, 100, 1)],
+                                   "node long, head long, n int, lists long")
+    families = spark.createDataFrame([(1, 1), (2, 1)], "node long, family long")
+    found = {tuple(r) for r in ngram_join.main_families(headed, families).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1)}
+
+
 def test_secret_spans_equal_plain_patterns_and_random_strings_are_added(spark):
     rng = random.Random(3)
     mixed = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(n))
