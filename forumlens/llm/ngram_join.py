@@ -64,18 +64,30 @@ def _node(own: np.ndarray) -> int:
     return int(np.uint64(total).view(np.int64)) or 1
 
 
+def repeated_values(window: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur at least ``least`` times in the arrays of ``window``, and how often.
+
+    Empties ``window`` and sorts in place, so that a task never holds more than two copies of it.
+    """
+    values = np.concatenate(window)
+    window.clear()
+    values.sort()
+    at = np.flatnonzero(values[least - 1:] == values[:max(len(values) - least + 1, 0)])
+    first = np.flatnonzero(np.diff(values[at], prepend=~values[at[:1]]))
+    return values[at[first]], np.diff(first, append=len(at)) + least - 1
+
+
 def summarise_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, node, n_shingles)`` for each document, and rows with a null ``n_shingles``
     that hold a shingle (``node``) and in how many documents of one window it occurs (``doc_id``)."""
     schema = "doc_id long, node long, n_shingles long"
 
     def frequent(window: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        values, counts = np.unique(np.concatenate(window), return_counts=True)
-        often = counts >= MIN_WINDOW_COUNT
-        if often.any():
+        values, counts = repeated_values(window, MIN_WINDOW_COUNT)
+        if len(values):
             yield pa.RecordBatch.from_arrays([
-                pa.array(counts[often], pa.int64()), pa.array(values[often].view(np.int64)),
-                pa.nulls(int(often.sum()), pa.int64())], ["doc_id", "node", "n_shingles"])
+                pa.array(counts, pa.int64()), pa.array(values.view(np.int64)),
+                pa.nulls(len(values), pa.int64())], ["doc_id", "node", "n_shingles"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window, size, seen = [], 0, set()
@@ -90,7 +102,7 @@ def summarise_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                     size += len(own)
                 if size >= COUNT_WINDOW:
                     yield from frequent(window)
-                    window, size = [], 0
+                    size = 0
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(nodes, pa.int64()), pa.array(counts, pa.int64())],
                 ["doc_id", "node", "n_shingles"])
@@ -177,6 +189,21 @@ def main_families(headed: DataFrame, families: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.max(F.struct("lists", "family"))["family"].alias("family")))
 
 
+def parted_lists(met: DataFrame, placed: DataFrame) -> DataFrame:
+    """Rows of the posting lists whose nodes lie in several components and in several families.
+
+    Only in such a list can two nodes meet that are not compared elsewhere.
+    """
+    lists = Window.partitionBy("shingle")
+    parted = F.lit(True)
+    for kind in ("component", "family"):
+        parted &= F.col(f"least_{kind}") != F.col(f"most_{kind}")
+    return (met.join(placed, "node")
+            .select("*", *[of(kind).over(lists).alias(f"{name}_{kind}") for kind in ("component", "family")
+                           for name, of in (("least", F.min), ("most", F.max))])
+            .where(parted).select(*met.columns, *[c for c in placed.columns if c != "node"]))
+
+
 def _size_class(size):
     return F.floor(F.log(size.cast("double")) / math.log(SIZE_STEP)).cast("int")
 
@@ -195,21 +222,17 @@ def meeting_pairs(rows: DataFrame) -> DataFrame:
     """Pairs of rows of ``(shingle, node, n, lists, family, component, ...)`` that share a shingle and may link.
 
     They are of different families and components; the columns of the smaller set end in ``_b``.
-    Each row is dealt to the size classes in which its node has enough lists for a link, once as
-    the larger and once as the smaller set, and meets only rows dealt there.
+    As the smaller set, a row waits in the class of its size. As the larger one, it is dealt to the
+    classes in which its node has enough lists for a link, and meets only rows that wait there.
     """
-    n, least, most = F.col("n"), F.col("n") * THRESHOLD_PERCENT / 100, F.col("n") * 100 / THRESHOLD_PERCENT
+    n, least = F.col("n"), F.col("n") * THRESHOLD_PERCENT / 100
     edge = lambda size_class: F.pow(F.lit(SIZE_STEP), size_class)
-    larger = (rows.withColumn("large", _size_class(n))
-              .withColumn("small", F.explode(F.filter(
-                  F.sequence(_size_class(least), _size_class(n)),
-                  lambda c: _lists_suffice(F.col("lists"), n, F.greatest(least, edge(c)))))))
-    smaller = (rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "shingle"],
-                           _size_class(n).alias("small"),
-                           F.explode(F.filter(
-                               F.sequence(_size_class(n), _size_class(most)),
-                               lambda c: _lists_suffice(F.col("lists"), F.least(most, edge(c + 1)), n))).alias("large")))
-    return (larger.join(smaller, ["shingle", "large", "small"])
+    larger = rows.withColumn("small", F.explode(F.filter(
+        F.sequence(_size_class(least), _size_class(n)),
+        lambda c: _lists_suffice(F.col("lists"), n, F.greatest(least, edge(c))))))
+    smaller = rows.select("shingle", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "shingle"],
+                          _size_class(n).alias("small"))
+    return (larger.join(smaller, ["shingle", "small"])
             .where(((n > F.col("n_b")) | ((n == F.col("n_b")) & (F.col("node") > F.col("node_b"))))
                    & (F.col("component") != F.col("component_b")) & (F.col("family") != F.col("family_b"))
                    & _sizes_allow("n", "n_b") & _lists_suffice(F.least("lists", "lists_b"), n, F.col("n_b"))))
@@ -350,15 +373,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     dense = cut_lineage(placed.join(parted.where("low <> high"), "family").select("node", "family"))
     inner = family_links(dense, node_sets(dense.select("node"), docs, summary, id_col, text_col))
 
-    lists_parted = cut_lineage(met.join(placed, "node")
-                               .withColumn("low", F.min("component").over(lists))
-                               .withColumn("high", F.max("component").over(lists))
-                               .where("low <> high").drop("low", "high"))
     least = F.least("matches", "matches_b")
     # Shingles behind a prefix can only match from its end on, so what is shared before bounds the whole.
     behind = lambda n, matches: F.ceil(F.col(n) * THRESHOLD_PERCENT / 100) - F.col(matches)
     crossing = cut_lineage(
-        meeting_pairs(lists_parted)
+        meeting_pairs(cut_lineage(parted_lists(met, placed)))
         .groupBy(F.greatest("node", "node_b").alias("src"), F.least("node", "node_b").alias("dst"))
         .agg(F.count(F.lit(1)).alias("shared"), F.count_if(F.greatest("level", "level_b") <= least).alias("met"),
              F.first(least).alias("least"), F.first(F.col("n").cast("long") + F.col("n_b")).alias("total"),

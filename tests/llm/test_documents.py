@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -85,6 +86,30 @@ def test_a_node_joins_the_family_that_leads_its_lists_through_several_heads(spar
     assert found == {(1, 1), (2, 1), (3, 1)}
 
 
+def test_lists_of_one_family_or_one_component_are_not_compared(spark):
+    met = spark.createDataFrame([(s, n) for s, nodes in ((1, (1, 2)), (2, (2, 3)), (3, (1, 3))) for n in nodes],
+                                "shingle long, node long")
+    placed = spark.createDataFrame([(1, 10, 1), (2, 10, 2), (3, 30, 2)], "node long, family long, component long")
+    found = ngram_join.parted_lists(met, placed)
+    assert sorted(tuple(r) for r in found.collect()) == [(3, 1, 10, 1), (3, 3, 30, 2)]
+
+
+def test_repeated_shingles_are_counted_in_little_memory():
+    rng = np.random.default_rng(5)
+    window = [rng.integers(0, 400_000, 1000).astype(np.uint64) for _ in range(1000)]
+    want, counts = np.unique(np.concatenate(window), return_counts=True)
+    tracemalloc.start()
+    values, found = ngram_join.repeated_values(window, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (values == want[counts >= 5]).all() and (found == counts[counts >= 5]).all()
+    assert not window and most < 2.5 * 8_000_000
+    for few in ([], [3], [3, 3], [0, 3, 3, 3]):
+        values, found = ngram_join.repeated_values([np.array(few, np.uint64)], 3)
+        assert values.tolist() == [3] * (len(few) == 4) and found.tolist() == [3] * (len(few) == 4)
+
+
+
 def test_secret_spans_equal_plain_patterns_and_random_strings_are_added(spark):
     rng = random.Random(3)
     mixed = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789") for _ in range(n))
