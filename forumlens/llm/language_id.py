@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forumlens.llm.workers import frees_memory
 from forumlens.session import cut_lineage
 from forumlens.sources.tables import read_table
 
@@ -60,7 +61,7 @@ def train_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
                 [pa.array([language] * len(some), pa.string()), pa.array(some, pa.int32()), pa.array(own[some])],
                 ["language", "bucket", "n"])
 
-    counts = (labelled.mapInArrow(run, "language string, bucket int, n long")
+    counts = (labelled.mapInArrow(frees_memory(run), "language string, bucket int, n long")
               .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["language"].unique())
     table = np.full((BUCKETS, len(languages)), 0.5)
@@ -87,7 +88,7 @@ def text_posteriors(docs: DataFrame, text_col: str, weights: np.ndarray) -> Data
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(out, pa.list_(pa.float64()))], [*[f.name for f in keep], "likelihoods"])
 
-    return docs.select(*[f.name for f in keep], text_col).mapInArrow(run, schema)
+    return docs.select(*[f.name for f in keep], text_col).mapInArrow(frees_memory(run), schema)
 
 
 def _main_tag(tag: Column) -> Column:

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.shingles import shingle_sets
+from forumlens.llm.workers import frees_memory
 from forumlens.operators.graph import connected_components
 from forumlens.session import cut_lineage
 from forumlens.sources.tables import read_table
@@ -38,6 +39,8 @@ THRESHOLD_PERCENT = 75
 #: Shingles counted together before frequent ones are reported, and the least count reported.
 COUNT_WINDOW = 4_000_000
 MIN_WINDOW_COUNT = 3
+#: Texts whose postings a task holds at once.
+POSTED_TEXTS = 1000
 #: Frequent shingles sent to all tasks (8 bytes each). The rest of the order needs no table,
 #: and any order gives the same links.
 FREQUENT_SHINGLES = 1 << 18
@@ -67,9 +70,10 @@ def _node(own: np.ndarray) -> int:
 def repeated_values(window: list[np.ndarray], least: int) -> tuple[np.ndarray, np.ndarray]:
     """The values that occur at least ``least`` times in the arrays of ``window``, and how often.
 
-    Empties ``window`` and sorts in place, so that a task never holds more than two copies of it.
+    Empties ``window`` and sorts in place, so that a task never holds more than two copies of it,
+    and no copy of a single array.
     """
-    values = np.concatenate(window)
+    values = window[0] if len(window) == 1 else np.concatenate(window)
     window.clear()
     values.sort()
     at = np.flatnonzero(values[least - 1:] == values[:max(len(values) - least + 1, 0)])
@@ -82,34 +86,36 @@ def summarise_sets(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     that hold a shingle (``node``) and in how many documents of one window it occurs (``doc_id``)."""
     schema = "doc_id long, node long, n_shingles long"
 
-    def frequent(window: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        values, counts = repeated_values(window, MIN_WINDOW_COUNT)
+    def frequent(window: np.ndarray) -> Iterator[pa.RecordBatch]:
+        values, counts = repeated_values([window], MIN_WINDOW_COUNT)
         if len(values):
             yield pa.RecordBatch.from_arrays([
                 pa.array(counts, pa.int64()), pa.array(values.view(np.int64)),
                 pa.nulls(len(values), pa.int64())], ["doc_id", "node", "n_shingles"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        window, size, seen = [], 0, set()
+        window, size, seen = np.empty(COUNT_WINDOW, np.uint64), 0, set()
         for batch in batches:
             nodes, counts = [], []
             for own in shingle_sets(batch.column(1)):
                 nodes.append(_node(own))
                 counts.append(len(own))
-                if len(own) and nodes[-1] not in seen:
-                    seen.add(nodes[-1])
-                    window.append(own)
-                    size += len(own)
-                if size >= COUNT_WINDOW:
-                    yield from frequent(window)
+                if nodes[-1] in seen:
+                    continue
+                seen.add(nodes[-1])
+                if size + len(own) > COUNT_WINDOW:
+                    yield from frequent(window[:size])
                     size = 0
+                if len(own) <= COUNT_WINDOW:        # a larger set repeats nothing by itself
+                    window[size:size + len(own)] = own
+                    size += len(own)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(nodes, pa.int64()), pa.array(counts, pa.int64())],
                 ["doc_id", "node", "n_shingles"])
-        if window:
-            yield from frequent(window)
+        if size:
+            yield from frequent(window[:size])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(run, schema)
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(frees_memory(run), schema)
 
 
 def frequent_shingles(summary: DataFrame, most: int = FREQUENT_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
@@ -133,9 +139,9 @@ def postings(docs: DataFrame, text_col: str, shingles: np.ndarray, df: np.ndarra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, df = shared.value
         seen: set[int] = set()
-        for batch in batches:
+        for texts in (b.column(0).slice(k, POSTED_TEXTS) for b in batches for k in range(0, b.num_rows, POSTED_TEXTS)):
             parts: list[tuple] = []
-            for own in shingle_sets(batch.column(0)):
+            for own in shingle_sets(texts):
                 node = _node(own)
                 if not node or node in seen:
                     continue
@@ -168,7 +174,7 @@ def postings(docs: DataFrame, text_col: str, shingles: np.ndarray, df: np.ndarra
                     pa.array(np.maximum(place + 1 - free, 1).astype(np.int8)),
                     pa.array(np.repeat([p[4] for p in parts], sizes).astype(np.int8))], names)
 
-    return docs.select(text_col).mapInArrow(run, "shingle long, node long, n int, level byte, matches byte")
+    return docs.select(text_col).mapInArrow(frees_memory(run), "shingle long, node long, n int, level byte, matches byte")
 
 
 def _sizes_allow(a: str, b: str):
@@ -253,7 +259,7 @@ def node_sets(nodes: DataFrame, docs: DataFrame, summary: DataFrame, id_col: str
                     [part.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
     texts = docs.join(F.broadcast(wanted) if few else wanted, id_col)
-    return cut_lineage(texts.select("node", text_col).mapInArrow(run, "node long, shingles array<long>"))
+    return cut_lineage(texts.select("node", text_col).mapInArrow(frees_memory(run), "node long, shingles array<long>"))
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:

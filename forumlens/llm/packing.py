@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forumlens.llm.token_ids import END_ID, encoder, vocabulary_path
+from forumlens.llm.workers import frees_memory
 from forumlens.session import cut_lineage
 from forumlens.sources.tables import read_table
 
@@ -125,7 +126,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, vocabulary: str, w
                     ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "place"])
         words.forget()
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(frees_memory(run), schema)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, id_col: str = "doc_id",

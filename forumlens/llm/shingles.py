@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 17
+#: Texts copied at once; an Arrow batch may hold 10,000.
+SLICE_TEXTS = 256
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -85,6 +87,11 @@ def _slice_shingles(raw: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """One ascending array of distinct 64-bit shingle hashes for each text; a null is empty."""
+    for start in range(0, len(texts), SLICE_TEXTS):
+        yield from _part_sets(texts.slice(start, SLICE_TEXTS), size)
+
+
+def _part_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlens.llm.language_id import BUCKETS, _trigrams
+from forumlens.llm.workers import frees_memory
 from forumlens.session import cut_lineage
 from forumlens.sources.tables import read_table
 
@@ -54,7 +55,7 @@ def train_labels(labelled: DataFrame, text_col: str = "text", labels: tuple[str,
                                              ["features", *labels])
 
     known = labelled.select(text_col, *[F.col(c).cast("double").alias(c) for c in labels]).dropna(subset=list(labels))
-    rows = known.mapInArrow(run, "features array<int>, " + ", ".join(f"{c} double" for c in labels)).toPandas()
+    rows = known.mapInArrow(frees_memory(run), "features array<int>, " + ", ".join(f"{c} double" for c in labels)).toPandas()
     weights = np.zeros((BUCKETS + 1, len(labels)))
     if rows.empty:
         return weights
@@ -94,7 +95,7 @@ def domain_posteriors(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_i
                 [batch.column(0), pa.array(tokens, pa.int64()), pa.array(chances, pa.list_(pa.float64()))],
                 ["doc_id", "tokens", "chances"])
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, "doc_id long, tokens long, chances array<double>")
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(frees_memory(run), "doc_id long, tokens long, chances array<double>")
 
 
 def fit_rates(members: DataFrame, targets: dict[str, float], names: list[str], relative: bool = False) -> DataFrame:
