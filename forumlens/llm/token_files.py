@@ -90,7 +90,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = (sizes.join(before, "part")
               .select("part", "stripe", (F.sum("n").over(Window.partitionBy("part").orderBy("stripe"))
                                          - F.col("n") + F.col("before")).alias("start")))
-    return (stored.join(starts, ["part", "stripe"]).select("part", "doc_ids", "n_tokens", "blocks", "start")
+    return (stored.join(F.broadcast(starts), ["part", "stripe"]).select("part", "doc_ids", "n_tokens", "blocks", "start")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
 
 

@@ -146,6 +146,16 @@ def test_blocks_of_ids_come_back_and_damage_shows():
         range_coder.encode_blocks(np.array([5, 65536, 7], "<u4"))
 
 
+def test_ids_without_order_cost_little_more_than_their_entropy():
+    chances = 1 / np.arange(1, 3001)
+    ids = np.random.default_rng(1).choice(3000, 400_000, p=chances / chances.sum()).astype("<u4")
+    part = np.bincount(ids) / len(ids)
+    entropy = -(part[part > 0] * np.log2(part[part > 0])).sum()
+    blocks = range_coder.encode_blocks(ids)
+    assert 8 * sum(map(len, blocks)) / len(ids) < entropy + 1.5
+    assert (range_coder.decode_blocks(blocks) == ids).all()
+
+
 @needs_vocabulary
 def test_token_files_and_windows_hold_the_library_ids(spark, docs, tmp_path):
     own = encoder(vocabulary_path())
